@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbis.operators import popularity as pop
+from orbis.operators.ordering import with_position
+from orbis.operators.scalars import attach_scalars
 from orbis.sources.invoice_text import parse_invoice_lines, quarantine, well_formed
 from orbis.sources.sinks import report_table
 from orbis.sources.tables import load_table
@@ -15,19 +17,6 @@ def _invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "invoice_lines")
 
 
-def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row frame to every row of ``df``.
-
-    The one-row side is broadcast and joined on a constant key.
-    """
-    key = "_one"
-    return (
-        df.withColumn(key, F.lit(1))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-        .drop(key)
-    )
-
-
 def filter_purchases(spark: SparkSession, tables_dir: str, country: str = "Italy") -> DataFrame:
     """Purchase rows of one country as ``product_id, customer_id``."""
     return pop.filter_purchases(_invoices(spark, tables_dir), country)
@@ -239,8 +228,6 @@ def popularity_listing_report(
     tx = _invoices(spark, tables_dir)
     direct = pop.product_popularity(tx, country)
     bucketed = pop.popularity_summed_over_buckets(tx, country, n_buckets)
-    from orbis.operators.ordering import with_position
-
     listing = with_position(direct.join(bucketed, "product_id"), [F.col("product_id").asc()])
     counts = attach_scalars(pop.row_count(tx), pop.pair_count(tx, country))
     report = attach_scalars(listing, counts).select(
