@@ -65,7 +65,8 @@ def parse_invoice_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields = F.split(line, ",", -1)
 
     def f(i: int) -> Column:
-        return fields.getItem(i)
+        # get() yields null past the end, so short lines never raise.
+        return F.get(fields, i)
 
     qty_text = _trim_spaces(f(3))
     price_text = _trim_spaces(f(5))
