@@ -8,9 +8,15 @@ root, matching the column expressions used on full tables.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; shipping the module by
+# value means workers need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Largest group solved inside one task; the distance rows are computed in
 # blocks, so memory stays at BLOCK x n doubles.

@@ -60,7 +60,14 @@ def streaming_pickup_assignment(
 STATE_SCHEMA = "kind string, point_id bigint, distance double, n bigint"
 
 
-def stream_objective(spark: SparkSession, source: str, centers: Centers, z: int, out: str) -> DataFrame:
+def stream_objective(
+    spark: SparkSession,
+    source: str,
+    centers: Centers,
+    z: int,
+    out: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Keep ``n_points`` and the (z+1)-th largest nearest-center distance.
 
     The state is the z+1 largest distances seen so far plus the running
@@ -70,7 +77,9 @@ def stream_objective(spark: SparkSession, source: str, centers: Centers, z: int,
     if z < 0:
         raise ValueError("z must be >= 0")
     near = nearest("coords", centers).getField("distance")
-    stream = pickup_points(file_stream(spark, source)).select("point_id", near.alias("distance"))
+    stream = pickup_points(file_stream(spark, source, max_files_per_trigger)).select(
+        "point_id", near.alias("distance")
+    )
     order = [F.col("distance").desc(), F.col("point_id").asc()]
 
     def handle(batch: DataFrame, batch_id: int) -> None:

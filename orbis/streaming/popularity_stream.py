@@ -41,9 +41,11 @@ def _upsert_counts(stream: DataFrame, keys: list[str], out: str) -> None:
     run_available(counts, f"{out}/checkpoint", handle, mode="update")
 
 
-def stream_popularity(spark: SparkSession, source: str, out: str) -> DataFrame:
+def stream_popularity(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the feed at ``source`` through; return ``product_id, popularity``."""
-    _upsert_counts(file_stream(spark, source), ["product_id"], out)
+    _upsert_counts(file_stream(spark, source, max_files_per_trigger), ["product_id"], out)
     return popularity_table(spark, out)
 
 
@@ -76,7 +78,13 @@ def streaming_popularity_by_country(
     return stream_popularity_by_country(spark, table_path(tables_dir, "invoice_lines"), out)
 
 
-def stream_top_products(spark: SparkSession, source: str, out: str, h: int = 10) -> DataFrame:
+def stream_top_products(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    h: int = 10,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Top ``h`` products kept current per micro-batch.
 
     Popularity only grows, so the new top ``h`` is always among the previous
@@ -85,7 +93,7 @@ def stream_top_products(spark: SparkSession, source: str, out: str, h: int = 10)
     """
     if h < 0:
         raise ValueError("h must be >= 0")
-    stream = file_stream(spark, source)
+    stream = file_stream(spark, source, max_files_per_trigger)
     pairs = purchases(stream).select("product_id", "customer_id").dropDuplicates(
         ["product_id", "customer_id"]
     )
