@@ -33,9 +33,12 @@ class Traversal:
 
     centers: DataFrame
     state: DataFrame
+    previous: DataFrame | None = None
 
     def release(self) -> None:
         self.state.unpersist()
+        if self.previous is not None:
+            self.previous.unpersist()
 
 
 def _advance(state: DataFrame, chosen: DataFrame, dim: int | None) -> DataFrame:
@@ -56,15 +59,26 @@ def _advance(state: DataFrame, chosen: DataFrame, dim: int | None) -> DataFrame:
 
 
 def _pick(state: DataFrame, first: bool) -> list:
-    far = state.groupBy("bucket").agg(F.max("near_distance").alias("_far"))
-    if not first:
-        far = far.where(F.col("_far") > 0)
-    tied = state.join(F.broadcast(far), "bucket").where(F.col("near_distance") == F.col("_far"))
-    best = tied.groupBy("bucket").agg(
-        F.min("point_id").alias("point_id"), F.first("_far").alias("selection_distance")
+    # Per bucket, the largest (distance, -point_id) wins: the farthest point,
+    # the lowest id among equals. One partial aggregation per task, one small
+    # shuffle of a row per bucket.
+    best = state.groupBy("bucket").agg(
+        F.max(
+            F.struct(
+                F.col("near_distance").alias("d"),
+                (-F.col("point_id")).alias("neg_id"),
+                F.col("coords").alias("coords"),
+            )
+        ).alias("m")
     )
-    withc = best.join(state.select("bucket", "point_id", "coords"), ["bucket", "point_id"])
-    return withc.collect()
+    if not first:
+        best = best.where(F.col("m.d") > 0)
+    return best.select(
+        "bucket",
+        (-F.col("m.neg_id")).alias("point_id"),
+        F.col("m.d").alias("selection_distance"),
+        F.col("m.coords").alias("coords"),
+    ).collect()
 
 
 def farthest_first_traversal(
@@ -89,12 +103,18 @@ def farthest_first_traversal(
         else F.lit(1).cast("long").alias("weight"),
         F.lit(float("inf")).alias("near_distance"),
         F.lit(None).cast("int").alias("near_rank"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     chosen_rows: list[tuple] = []
     schema = "bucket int, center_rank int, point_id bigint, coords array<double>, selection_distance double"
     use_checkpoint = bool(checkpoint_root(spark))
+    previous = None
     for step in range(m):
+        # Picking reads the new state, which caches it; only then can the
+        # state it was derived from be released without a recomputation.
         picked = _pick(state, first=(step == 0))
+        if previous is not None:
+            previous.unpersist()
+            previous = None
         if not picked:
             break
         rows = [
@@ -111,13 +131,13 @@ def farthest_first_traversal(
         new = _advance(state, spark.createDataFrame(rows, schema), dim)
         if use_checkpoint and (step + 1) % CHECKPOINT_EVERY == 0:
             new = new.checkpoint(eager=True)
+            state.unpersist()
         else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            new.count()
-        state.unpersist()
+            new = new.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            previous = state
         state = new
     centers = spark.createDataFrame(chosen_rows, schema)
-    return Traversal(centers=centers, state=state)
+    return Traversal(centers=centers, state=state, previous=previous)
 
 
 def farthest_first(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
@@ -156,7 +176,7 @@ def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataF
             "coords",
             F.coalesce("weight", F.lit(0)).cast("long").alias("weight"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
     out.count()
     t.release()

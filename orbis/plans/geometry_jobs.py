@@ -9,6 +9,7 @@ from orbis.operators import geometry as geo
 from orbis.operators.centers import Centers, collect_centers, nearest
 from orbis.operators.ordering import top_n_per_group
 from orbis.operators.scalars import attach_scalars
+from orbis.sources.sinks import side_table_path
 from orbis.sources.tables import (
     feature_points,
     first_center_set,
@@ -236,6 +237,7 @@ def weighted_points(spark: SparkSession, tables_dir: str, quarantine_path: str |
     ``quarantine_path`` when one is given.
     """
     raw = load_table(spark, tables_dir, "feature_points")
+    quarantine_path = side_table_path(raw, "feature-quarantine", quarantine_path)
     if quarantine_path is not None:
         invalid_feature_points(raw, FEATURE_DIM).write.mode("overwrite").parquet(quarantine_path)
     return feature_points(raw, FEATURE_DIM)

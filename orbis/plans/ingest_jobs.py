@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbis.session import new_run_dir
+from orbis.sources.sinks import side_table_path
 from orbis.sources import invoice_text as it
 from orbis.sources import point_text as pt
 from orbis.sources.tables import load_table
@@ -98,8 +99,10 @@ def read_points(spark: SparkSession, tables_dir: str, unreadable_path: str | Non
     Unreadable lines are written with their file and line number to
     ``unreadable_path`` when one is given.
     """
+    unreadable = pt.unreadable_points(spark, tables_dir)
+    unreadable_path = side_table_path(unreadable, "unreadable-points", unreadable_path)
     if unreadable_path is not None:
-        pt.unreadable_points(spark, tables_dir).write.mode("overwrite").parquet(unreadable_path)
+        unreadable.write.mode("overwrite").parquet(unreadable_path)
     return pt.read_points(spark, tables_dir)
 
 

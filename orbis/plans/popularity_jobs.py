@@ -9,7 +9,7 @@ from orbis.operators import popularity as pop
 from orbis.operators.ordering import with_position
 from orbis.operators.scalars import attach_scalars
 from orbis.sources.invoice_text import parse_invoice_lines, quarantine, well_formed
-from orbis.sources.sinks import report_table
+from orbis.sources.sinks import report_table, side_table_path
 from orbis.sources.tables import load_table
 
 
@@ -265,6 +265,7 @@ def popularity_report_text(
     if h < 0:
         raise ValueError("h must be >= 0")
     parsed = parse_invoice_lines(load_table(spark, tables_dir, "invoice_text"))
+    quarantine_path = side_table_path(parsed, "invoice-quarantine", quarantine_path)
     if quarantine_path is not None:
         quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
     tx = well_formed(parsed)
@@ -292,3 +293,26 @@ def approx_top_products(spark: SparkSession, tables_dir: str, h: int = 10) -> Da
 def approx_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row count and sketch-estimated distinct pair count."""
     return pop.approx_pair_count(_invoices(spark, tables_dir))
+
+
+def _report_text_sql() -> str:
+    from orbis.plans.ingest_jobs import READ_TRANSACTIONS_SQL
+
+    return (
+        "WITH good AS ("
+        + READ_TRANSACTIONS_SQL
+        + """),
+p AS (SELECT product_id, customer_id FROM good
+      WHERE quantity > 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL),
+pop AS (SELECT product_id, count(DISTINCT customer_id) AS popularity FROM p GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY popularity DESC, product_id DESC) AS INTEGER) AS rank,
+       product_id, popularity,
+       (SELECT count(*) FROM invoice_text) AS n_rows,
+       (SELECT count(*) FROM invoice_text) - (SELECT count(*) FROM good) AS n_bad,
+       (SELECT count(*) FROM (SELECT DISTINCT product_id, customer_id FROM p)) AS n_pairs
+FROM pop ORDER BY popularity DESC, product_id DESC LIMIT 10
+"""
+    )
+
+
+POPULARITY_REPORT_TEXT_SQL = _report_text_sql()

@@ -26,3 +26,13 @@ def report_table(df: DataFrame, name: str, output_path: str | None = None) -> Da
             return df
         output_path = new_run_dir(spark, f"report-{name}")
     return write_table(df, output_path)
+
+
+def side_table_path(df: DataFrame, name: str, path: str | None) -> str | None:
+    """Where a job's side output (a quarantine) goes: ``path`` if given, else
+    a fresh folder under the checkpoint root, else nowhere."""
+    if path is not None:
+        return path
+    if checkpoint_root(df.sparkSession):
+        return new_run_dir(df.sparkSession, name)
+    return None
