@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -53,7 +54,14 @@ def require_checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables under the checkpoint root."""
+    """A fresh folder for one run's tables under the checkpoint root.
+
+    Without a checkpoint root a single-machine session (``local`` master)
+    uses a new local scratch folder; any other session must name a shared
+    folder, since executors on other machines could not see a local one.
+    """
+    if not checkpoint_root(spark) and spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"orbis-{name}-")
     return f"{require_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
