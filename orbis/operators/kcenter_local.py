@@ -178,3 +178,31 @@ def farthest_first(X: np.ndarray, m: int) -> tuple[list[int], list[float | None]
         owner[closer] = len(chosen) - 1
         near = np.where(closer, d, near)
     return chosen, sel, owner, near
+
+
+def coreset_compressor(m: int):
+    """A grouped-map function reducing one bucket's rows to ``m`` weighted points.
+
+    Rows carry ``bucket, point_id, coords, weight`` and ``_new`` (0 for rows
+    of the coreset carried over, 1 for new rows); carried rows come first,
+    then new rows in id order, and the traversal starts at the first row.
+    Each chosen point takes the weight of the rows nearest to it.
+    """
+    import pandas as pd
+
+    def compress(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        pdf = pdf.sort_values(["_new", "point_id"])
+        X = np.array([np.asarray(c, dtype=float) for c in pdf["coords"]])
+        w = pdf["weight"].to_numpy(dtype=np.int64)
+        chosen, _, owner, _ = farthest_first(X, m)
+        weights = np.bincount(owner, weights=w, minlength=len(chosen)).astype(np.int64)
+        return pd.DataFrame(
+            {
+                "bucket": np.int32(pdf["bucket"].iloc[0]),
+                "point_id": pdf["point_id"].to_numpy()[chosen],
+                "coords": [list(map(float, X[i])) for i in chosen],
+                "weight": weights,
+            }
+        )
+
+    return compress

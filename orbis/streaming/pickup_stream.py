@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,27 +127,6 @@ def streaming_center_objective(
 CORESET_SCHEMA = "bucket int, point_id bigint, coords array<double>, weight bigint"
 
 
-def _compress(m: int):
-    def compress(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Carried coreset rows come first (they hold earlier pickups), then
-        # the new pickups in id order; the traversal starts at the first row.
-        pdf = pdf.sort_values(["_new", "point_id"])
-        X = np.array([np.asarray(c, dtype=float) for c in pdf["coords"]])
-        w = pdf["weight"].to_numpy(dtype=np.int64)
-        chosen, _, owner, _ = local.farthest_first(X, m)
-        weights = np.bincount(owner, weights=w, minlength=len(chosen)).astype(np.int64)
-        return pd.DataFrame(
-            {
-                "bucket": np.int32(pdf["bucket"].iloc[0]),
-                "point_id": pdf["point_id"].to_numpy()[chosen],
-                "coords": [list(map(float, X[i])) for i in chosen],
-                "weight": weights,
-            }
-        )
-
-    return compress
-
-
 def stream_coreset_kcenter(
     spark: SparkSession,
     source: str,
@@ -185,12 +162,11 @@ def stream_coreset_kcenter(
             .withColumn("_slice", F.pmod(F.xxhash64("point_id"), F.lit(slices)))
             .withColumn("_new", F.lit(1))
             .groupBy("bucket", "_slice")
-            .applyInPandas(
-                lambda pdf: _compress(m)(pdf.drop(columns=["_slice"])), schema
-            )
+            .applyInPandas(local.coreset_compressor(m), schema)
         )
         merged = carried.withColumn("_new", F.lit(0)).unionByName(reduced.withColumn("_new", F.lit(1)))
-        write_batch(merged.groupBy("bucket").applyInPandas(_compress(m), schema), f"{out}/coreset", batch_id)
+        compressed = merged.groupBy("bucket").applyInPandas(local.coreset_compressor(m), schema)
+        write_batch(compressed, f"{out}/coreset", batch_id)
 
     run_available(stream, f"{out}/checkpoint", handle)
     rows = read_batches(spark, f"{out}/coreset", schema)
