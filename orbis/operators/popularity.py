@@ -204,3 +204,21 @@ def approx_pair_count(tx: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(pair_key, rsd).cast("double").alias("n_pairs_estimate"),
     )
+
+
+def popularity_by_month(tx: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
+    """``month, product_id, popularity``: distinct buyers per invoice month.
+
+    ``month`` is the first day of the month of ``invoice_ts``; a customer
+    buying a product in two months counts in both.
+    """
+    return (
+        purchases(tx, country)
+        .select(
+            F.trunc(F.col("invoice_ts").cast("date"), "month").alias("month"),
+            "product_id",
+            "customer_id",
+        )
+        .groupBy("month", "product_id")
+        .agg(F.count_distinct("customer_id").alias("popularity"))
+    )

@@ -316,3 +316,17 @@ FROM pop ORDER BY popularity DESC, product_id DESC LIMIT 10
 
 
 POPULARITY_REPORT_TEXT_SQL = _report_text_sql()
+
+
+def popularity_by_month(spark: SparkSession, tables_dir: str, country: str = "all") -> DataFrame:
+    """Distinct buyers per product and invoice month, for trend reports."""
+    return pop.popularity_by_month(_invoices(spark, tables_dir), country)
+
+
+POPULARITY_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', invoice_ts) AS DATE) AS month, product_id,
+       count(DISTINCT customer_id) AS popularity
+FROM invoice_lines
+WHERE quantity > 0 AND customer_id IS NOT NULL AND product_id IS NOT NULL
+GROUP BY ALL
+"""

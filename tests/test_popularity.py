@@ -19,6 +19,7 @@ ORACLE_QUERIES = [
     "popularity_report",
     "popularity_listing_report",
     "popularity_report_text",
+    "popularity_by_month",
 ]
 
 TX_SCHEMA = (
