@@ -126,6 +126,16 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+class _Pieces(dict):
+    """Ids by piece; pieces looked up in vain are noted in ``unknown``."""
+
+    def __init__(self) -> None:
+        self.unknown: list[str] = []
+
+    def __missing__(self, piece: str) -> None:
+        self.unknown.append(piece)
+
+
 class PieceEncoder:
     """Token ids of whole texts, looked up piece by piece.
 
@@ -135,43 +145,62 @@ class PieceEncoder:
     emptied when full, which changes no result.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    # White space other than single spaces and line ends is left to slow_pieces.
+    UNUSUAL = re.compile(r"[^\S \n]")
+    SEPARATOR = "<|endoftext|>"
+
+    def __init__(self, path: str, max_pieces: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.separator = self.tokenizer.token_to_id(self.SEPARATOR)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_pieces = max_pieces
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        for piece, e in zip(pieces, found, strict=True):
-            self.known[piece] = np.array(e.ids, self.dtype).tobytes()
+        self.starts, self.inner = _Pieces(), _Pieces()
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. They are encoded as one text, between separators."""
+        if self.separator is None or self.SEPARATOR in (joined := self.SEPARATOR.join(pieces)) and (
+            joined.count(self.SEPARATOR) != len(pieces) - 1
+        ):
+            found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
+        ends = [*np.flatnonzero(ids == self.separator).tolist(), len(ids)]
+        data, size = ids.tobytes(), self.dtype.itemsize
+        return [data[a * size : b * size] for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
+
+    def _look_up(self, pieces: list[str], known: _Pieces, before: str) -> bytes:
+        """The ids of ``pieces``, each with ``before`` in front."""
+        found = list(map(known.__getitem__, pieces))
+        if known.unknown:
+            new, known.unknown = list(dict.fromkeys(known.unknown)), []
+            if len(known) > self.max_pieces:
+                known.clear()
+            learned = dict(zip(new, self._encode([before + p for p in new]), strict=True))
+            known.update(learned)
+            found = [learned[p] if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
+        return b"".join(found)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian integers of ``self.dtype``."""
-        pieces = self._pieces(text or "")
-        known = self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            pass
-        if len(known) > self.max_pieces:
-            known.clear()
-        self._learn(list(set(pieces).difference(known)))
-        return b"".join([known[p] for p in pieces])
+        text = text or ""
+        if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or self.UNUSUAL.search(text):
+            pieces = self.slow_pieces(text)
+        else:
+            pieces = text.split(" ")
+        return self._look_up(pieces[:1], self.starts, "") + self._look_up(pieces[1:], self.inner, " ")
 
     @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """Cut before each single space that stands between two characters
-        other than white space; the space stays with what follows it."""
+    def slow_pieces(text: str) -> list[str]:
+        """Cut at each single space that stands between two characters other than white space."""
         parts = text.split(" ")
         out = [parts[0]]
         for part in parts[1:]:
             # An empty part, or white space beside the cut, is part of a longer run.
             if part and not part[0].isspace() and out[-1] and not out[-1][-1].isspace():
-                out.append(" " + part)
+                out.append(part)
             else:
                 out[-1] += " " + part
         return out
