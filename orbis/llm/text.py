@@ -149,7 +149,7 @@ class PieceEncoder:
     UNUSUAL = re.compile(r"[^\S \n]")
     SEPARATOR = "<|endoftext|>"
 
-    def __init__(self, path: str, max_pieces: int = 1_200_000):
+    def __init__(self, path: str, max_pieces: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -158,9 +158,12 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_pieces = max_pieces
         self.starts, self.inner = _Pieces(), _Pieces()
+        self._stops = dict(zip(".,", self._encode([".", ","]), strict=True))
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece. They are encoded as one text, between separators."""
+        if not pieces:
+            return []
         if self.separator is None or self.SEPARATOR in (joined := self.SEPARATOR.join(pieces)) and (
             joined.count(self.SEPARATOR) != len(pieces) - 1
         ):
@@ -171,6 +174,17 @@ class PieceEncoder:
         data, size = ids.tobytes(), self.dtype.itemsize
         return [data[a * size : b * size] for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
 
+    def _learn(self, new: list[str], known: _Pieces, before: str) -> dict[str, bytes]:
+        """The ids of pieces not met before. A full stop or comma after a letter
+        is always a token of its own, so the word before it may be known."""
+        bare = {p: p[:-1] for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()}
+        words = dict.fromkeys(bare.get(p, p) for p in new)
+        unmet = [w for w in words if w not in known]
+        ids = dict(zip(unmet, self._encode([before + w for w in unmet]), strict=True))
+        for piece, word in bare.items():
+            ids[piece] = (ids[word] if word in ids else known[word]) + self._stops[piece[-1]]
+        return ids
+
     def _look_up(self, pieces: list[str], known: _Pieces, before: str) -> bytes:
         """The ids of ``pieces``, each with ``before`` in front."""
         found = list(map(known.__getitem__, pieces))
@@ -178,7 +192,7 @@ class PieceEncoder:
             new, known.unknown = list(dict.fromkeys(known.unknown)), []
             if len(known) > self.max_pieces:
                 known.clear()
-            learned = dict(zip(new, self._encode([before + p for p in new]), strict=True))
+            learned = self._learn(new, known, before)
             known.update(learned)
             found = [learned[p] if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
         return b"".join(found)
