@@ -9,8 +9,9 @@ combine each of 16 keys of one small collection with each of 16 of another:
 Documents with equal sets are joined first, so copies cost one comparison. In
 each table a few leaders are then compared with the rest, which settles most of
 any large group with few pairs. Only where a table still holds documents of
-different groups are those compared with each other, by signature first. Every
-link is confirmed on the full sets.
+different groups are those compared with each other, within the task that holds
+them, so that links leave it and not pairs. Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ KEYS = 16
 ROWS = 4
 HASHES = 2 * KEYS * ROWS
 TILE = 2048
-SETS = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, signature binary"
+SETS = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"
 
 
 def shingle_set(text: str | None, shingle: int) -> np.ndarray:
@@ -50,8 +51,7 @@ def signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per document: size and digest of its set, 32 banding keys, and the
-    signature cut to 16 bits a value."""
+    """Per document: size and digest of its set, and its 32 banding keys."""
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         multipliers = _multipliers()
@@ -59,15 +59,14 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
         for doc_id, text in rows:
             found = shingle_set(text, shingle)
             if not len(found):
-                yield doc_id, 0, None, None, None
+                yield doc_id, 0, None, None
                 continue
             minima = signature(found, multipliers)
             keys = slots.copy()
             for row in minima.reshape(2 * KEYS, ROWS).T:
                 keys = (keys ^ row) * MIX_1
                 keys ^= keys >> np.uint64(31)
-            short = (minima >> np.uint64(48)).astype("<u2").tobytes()
-            yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.astype(np.int64).tolist(), short
+            yield doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), keys.astype(np.int64).tolist()
 
     return stored(map_rows(docs.select("doc_id", "text"), describe, SETS), "shingle-sets")
 
@@ -92,7 +91,8 @@ def hash_tables(sets: DataFrame) -> DataFrame:
         .select("doc_id", "n_shingles", "first", second)
         .select(
             F.xxhash64("first.key", "second.key").alias("bucket"),
-            (F.col("first.slot") * KEYS + F.col("second.slot") - KEYS).alias("place"),
+            F.col("first.slot").alias("slot"),
+            F.col("first.key").alias("key"),
             "doc_id",
             "n_shingles",
         )
@@ -144,74 +144,97 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return map_rows(both.select("a", "text_a", "b", "text_b"), compare, "a bigint, b bigint", batch=64)
 
 
-def remaining_pairs(tables: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a table, belong to different groups and have similar signatures.
+def remaining_links(
+    tables: DataFrame, groups: DataFrame, docs: DataFrame, shingle: int, percent: int
+) -> DataFrame:
+    """Links between documents that share a table but not a group.
 
-    Each pair is given once, by the first table that both are in. A table of
-    many documents is compared in tiles, so no task holds it whole.
+    Documents meet by the first half of their table's key, of which each has 16
+    and not 256. A pair that shares several halves is compared under the first.
+    Where many documents share one they are compared in tiles, so no task holds
+    them all.
     """
     labelled = tables.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
     mixed = (
-        labelled.groupBy("bucket")
-        .agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
-        .where("least < most")
-        .select("bucket", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))
+        labelled.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     )
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")
-    entries = (
-        labelled.join(mixed, "bucket")
-        .withColumn("tile", tile)
+    entries = stored(
+        labelled.join(mixed.select("bucket"), "bucket", "left_semi").select("slot", "key", "doc_id", "group").distinct(),
+        "mixed-groups",
+    )
+
+    def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
+        multipliers = _multipliers()
+        for doc_id, text in rows:
+            found = shingle_set(text, shingle)
+            yield doc_id, found.tobytes(), signature(found, multipliers).tobytes()
+
+    texts = docs.select("doc_id", "text").join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = map_rows(texts.dropDuplicates(["doc_id"]), describe, "doc_id bigint, shingles binary, signature binary")
+    sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    met = (
+        entries.join(sizes, "key")
+        .withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .join(sets.select("doc_id", "signature"), "doc_id")
+        .join(stored(sets, "mixed-sets"), "doc_id")
         .select(
-            "bucket",
+            "key",
             F.least("tile", "other").alias("low"),
             F.greatest("tile", "other").alias("high"),
+            "slot",
             "tile",
-            "place",
             "doc_id",
             "group",
-            "n_shingles",
+            "shingles",
             "signature",
         )
-        .repartition("bucket", "low", "high")
-        .sortWithinPartitions("bucket", "low", "high")
+        .repartition("key", "low", "high")
+        .sortWithinPartitions("key", "low", "high")
     )
-    # Three and a half standard deviations below the similarity asked for.
-    share = percent / 100
-    least_equal = HASHES * share - 3.5 * np.sqrt(HASHES * share * (1 - share))
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         block: list[tuple] = []
         for row in rows:
             if block and row[:3] != block[0][:3]:
-                yield from pairs(block)
+                yield from _links(block, percent)
                 block = []
             block.append(row)
         if block:
-            yield from pairs(block)
-
-    def pairs(block: list[tuple]) -> Iterator[tuple]:
-        _, low, high, tiles, places, ids, group, sizes, signatures = map(list, zip(*block, strict=True))
-        tile, ids, group, sizes = map(np.array, (tiles, ids, group, sizes))
-        values = np.frombuffer(b"".join(signatures), "<u2").reshape(-1, HASHES)
-        labels, counts = np.unique(group, return_counts=True)
-        main = labels[counts.argmax()]
-        # A pair of different groups has a document outside the largest one.
-        for i in np.flatnonzero(group != main):
-            other = (group != group[i]) & ((group == main) | (ids > ids[i]))
-            if low[0] != high[0]:
-                other &= tile != tile[i]
-            other &= np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent
-            near = np.flatnonzero(other)
-            equal = values[near] == values[i]
-            enough = equal.sum(axis=1) >= least_equal
-            keys = equal[enough].reshape(-1, 2 * KEYS, ROWS).all(axis=2)
-            first = keys[:, :KEYS].argmax(axis=1) * KEYS + keys[:, KEYS:].argmax(axis=1)
-            for j in near[enough][first == places[0]]:
-                yield max(int(ids[i]), int(ids[j])), min(int(ids[i]), int(ids[j]))
-
-    return map_rows(entries, compare, "a bigint, b bigint")
+            yield from _links(block, percent)
+
+    return map_rows(met, compare, "a bigint, b bigint")
+
+
+def _links(block: list[tuple], percent: int) -> Iterator[tuple]:
+    """Links that join the groups among the documents of one half key."""
+    _, (low, *_), (high, *_), (slot, *_), tiles, ids, group, shingles, signatures = zip(*block, strict=True)
+    tile, group = np.array(tiles), np.array(group)
+    sets = [np.frombuffer(s, np.uint64) for s in shingles]
+    sizes = np.array([len(s) for s in sets])
+    values = np.frombuffer(b"".join(signatures), np.uint64).reshape(-1, HASHES)
+    # Three and a half standard deviations below the similarity asked for.
+    share = percent / 100
+    least_equal = HASHES * share - 3.5 * np.sqrt(HASHES * share * (1 - share))
+    labels, counts = np.unique(group, return_counts=True)
+    # A pair of different groups has a document outside the largest one.
+    for i in np.flatnonzero(group != labels[counts.argmax()]):
+        apart = group != group[i]
+        if low != high:
+            apart &= tile != tile[i]
+        apart &= np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent
+        near = np.flatnonzero(apart)
+        equal = values[near] == values[i]
+        alike = equal.sum(axis=1)
+        keys = equal.reshape(-1, 2 * KEYS, ROWS).all(axis=2)
+        met_here = (keys[:, :KEYS].argmax(axis=1) == slot) & keys[:, KEYS:].any(axis=1) & (alike >= least_equal)
+        for j in near[met_here][np.argsort(-alike[met_here], kind="stable")]:
+            if group[i] == group[j]:
+                continue
+            a, b = (sets[i], sets[j]) if sizes[i] < sizes[j] else (sets[j], sets[i])
+            common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+            if 100 * common >= percent * (len(a) + len(b) - common):
+                yield ids[i], ids[j]
+                group[group == group[j]] = group[i]
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -235,9 +258,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     tables = stored(hash_tables(distinct), "hash-tables")
     links = stored(confirmed(leader_pairs(tables, percent), docs, shingle, percent), "links")
     groups = connected_components(links)
-    more = stored(
-        confirmed(remaining_pairs(tables, groups, distinct, percent), docs, shingle, percent), "more-links"
-    )
+    more = stored(remaining_links(tables, groups, docs, shingle, percent), "more-links")
     groups = connected_components(links.unionAll(more))
 
     of_set = equal.join(groups.withColumnRenamed("doc_id", "same_as"), "same_as", "left").select(
