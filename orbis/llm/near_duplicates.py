@@ -264,7 +264,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     of_set = equal.join(groups.withColumnRenamed("doc_id", "same_as"), "same_as", "left").select(
         "digest", F.coalesce("component_id", "same_as").alias("component_id")
     )
-    found = sets.join(of_set, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    found = sets.join(of_set, "digest", "left").withColumn("component_id", own)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 

@@ -142,11 +142,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
         .limit(max_labelled)
     )
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")
+    # Near copies mostly share the smallest hash of three successive words.
+    triple = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
     sample = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("like", F.array_min(F.transform(words, lambda w: F.xxhash64(w))))
+        .withColumn("words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
+        .withColumn("like", F.array_min(triple))
         .dropDuplicates(["like", "toxic"])
         .select(F.pmod(F.hash("like"), F.lit(FOLDS)).alias("fold"), "toxic", "text"),
         "labelled",
