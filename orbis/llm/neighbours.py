@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orbis.llm.text import ship_package, stored, table
+from orbis.llm.text import prepare_workers, stored, table
 
 SAMPLE = 50_000
 TREES = 10
@@ -141,7 +141,7 @@ def nearest_neighbours(
     needs more.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     same = Window.partitionBy("embedding").orderBy("vec_id")
     rows = usable(vectors.select("vec_id", "embedding"))
     distinct = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")

@@ -36,21 +36,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_SHIPPED: set[str] = set()
+_PREPARED: set[str] = set()
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the session's Python workers, once a session, so
-    that they import it and keep its memory of known pieces between tasks."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready the session's Python workers for whole texts, once a session.
+
+    They get this package, so that they import it and keep its memory of known
+    pieces between tasks. Arrow batches shrink from Spark's usual 10,000 rows to
+    1,000, as a batch of texts takes memory on both sides; a number that the
+    session sets itself stays.
+    """
     context = spark.sparkContext
-    if context.applicationId not in _SHIPPED:
+    if context.applicationId not in _PREPARED:
+        if spark.conf.get(ARROW_ROWS, "10000") == "10000":
+            spark.conf.set(ARROW_ROWS, "1000")
         package = Path(__file__).resolve().parents[1]
         folder = Path(tempfile.mkdtemp(prefix="orbis-package-"))
         with ZipFile(folder / "orbis-package.zip", "w") as archive:
             for file in sorted(package.rglob("*.py")):
                 archive.write(file, file.relative_to(package.parent))
         context.addPyFile(str(folder / "orbis-package.zip"))
-        _SHIPPED.add(context.applicationId)
+        _PREPARED.add(context.applicationId)
 
 
 def map_rows(
@@ -66,7 +74,7 @@ def map_rows(
     time, so memory holds a few long texts and never a whole partition;
     ``out_batch`` rows go back together.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     out_schema = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +157,7 @@ class PieceEncoder:
     UNUSUAL = re.compile(r"[^\S \n]")
     SEPARATOR = "<|endoftext|>"
 
-    def __init__(self, path: str, max_pieces: int = 2_000_000):
+    def __init__(self, path: str, max_pieces: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -258,7 +266,7 @@ def add_global_start(df: DataFrame, size: str, start: str = "start") -> DataFram
 
 def column_function(spark: SparkSession, function: Callable, returns: str) -> Callable:
     """A column function that applies ``function`` to each value in Arrow batches."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.pandas_udf(returns)
     def apply(values: pd.Series) -> pd.Series:
