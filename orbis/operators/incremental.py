@@ -16,19 +16,20 @@ the days one by one.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbis.operators.popularity import purchases
+from orbis.sources.sinks import read_if_present
 
 SEQ = "_seq"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {SEQ} int")
+    found = read_if_present(spark, path)
+    return spark.createDataFrame([], f"{schema}, {SEQ} int") if found is None else found
 
 
 class PopularityStore:
@@ -104,4 +105,7 @@ class PopularityStore:
         pending = [d for d in all_dates if d not in done]
         for i in range(0, len(pending), days_per_batch):
             group = pending[i : i + days_per_batch]
-            self.apply(invoices.where(day.isin(group)), group)
+            # The plain range reaches the scan, so a batch reads only its own days.
+            first, after = group[0], group[-1] + timedelta(days=1)
+            arrived = F.col("loaded_at").between(F.lit(first), F.lit(after))
+            self.apply(invoices.where(arrived & day.isin(group)), group)

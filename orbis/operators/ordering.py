@@ -42,8 +42,8 @@ def with_position(df: DataFrame, order: list[Column], position_col: str = "posit
 
     The frame is range-partitioned and sorted, each row gets its index within
     its partition, and a prefix sum over the per-partition counts (one row per
-    partition) gives each partition its offset. The result keeps the sorted
-    order.
+    partition) gives each partition its offset. Positions are ``bigint``. The
+    result keeps the sorted order.
     """
     tagged = (
         df.orderBy(*order)
@@ -64,6 +64,6 @@ def with_position(df: DataFrame, order: list[Column], position_col: str = "posit
         ),
     ).select("_part", "_first", "_offset")
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        position_col, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+        position_col, F.col("_offset") + F.col("_mid") - F.col("_first") + 1
     )
     return out.drop("_part", "_mid", "_first", "_offset")

@@ -120,7 +120,7 @@ def top_products(tx: DataFrame, h: int, country: str = ALL_COUNTRIES) -> DataFra
 def popularity_listing(tx: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
     """``position, product_id, popularity`` for every product, in id order."""
     return with_position(product_popularity(tx, country), [F.col("product_id").asc()]).select(
-        "position", "product_id", "popularity"
+        F.col("position").cast("int"), "product_id", "popularity"
     )
 
 

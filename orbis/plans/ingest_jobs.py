@@ -18,6 +18,9 @@ from orbis.sources import point_text as pt
 from orbis.sources.tables import load_table
 
 
+QUARANTINE = "line_no bigint, line string, reason string, file_name string"
+
+
 def write_by_file(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by ``file_name``, replacing only those files."""
     (
@@ -28,8 +31,9 @@ def write_by_file(df: DataFrame, path: str) -> None:
     )
 
 
-def read_by_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines set aside; none if every line was good and no file was written."""
+    return spark.read.schema(QUARANTINE).parquet(path).select("file_name", "line_no", "line", "reason")
 
 
 def read_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def ingest_invoice_text(
     parsed = it.parse_invoice_lines(load_table(spark, tables_dir, "invoice_text"))
     write_by_file(it.well_formed(parsed), f"{output_dir}/invoices")
     write_by_file(it.quarantine(parsed), f"{output_dir}/quarantine")
-    return read_by_file(spark, f"{output_dir}/quarantine", ["file_name", "line_no", "line", "reason"])
+    return read_quarantine(spark, f"{output_dir}/quarantine")
 
 
 INGEST_INVOICE_TEXT_SQL = """
@@ -137,7 +141,7 @@ def ingest_point_text(
     bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     write_by_file(good, f"{output_dir}/points")
     write_by_file(bad, f"{output_dir}/quarantine")
-    return read_by_file(spark, f"{output_dir}/quarantine", ["file_name", "line_no", "line", "reason"])
+    return read_quarantine(spark, f"{output_dir}/quarantine")
 
 
 INGEST_POINT_TEXT_SQL = """

@@ -231,7 +231,7 @@ def popularity_listing_report(
     listing = with_position(direct.join(bucketed, "product_id"), [F.col("product_id").asc()])
     counts = attach_scalars(pop.row_count(tx), pop.pair_count(tx, country))
     report = attach_scalars(listing, counts).select(
-        "position", "product_id", "popularity", "popularity_by_bucket", "n_rows", "n_pairs"
+        F.col("position").cast("int"), "product_id", "popularity", "popularity_by_bucket", "n_rows", "n_pairs"
     )
     return report_table(report, "popularity_listing_report", output_path)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from orbis.session import checkpoint_root, new_run_dir
 
@@ -13,6 +14,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None if there is no such path.
+
+    Any other failure to read is raised: taken for an empty table, it would
+    make a job forget what it has stored.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def report_table(df: DataFrame, name: str, output_path: str | None = None) -> DataFrame:
     """Store a job's report and return it as read back from storage.
 

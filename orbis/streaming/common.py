@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbis.session import new_run_dir
+from orbis.sources.sinks import read_if_present
 
 BATCH_COL = "_batch"
 
@@ -55,9 +56,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by :func:`write_batch`, optionally only batches before ``before``."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
+    df = read_if_present(spark, root)
+    if df is None:
         return spark.createDataFrame([], schema + f", {BATCH_COL} int")
     if before is not None:
         df = df.where(F.col(BATCH_COL) < int(before))
