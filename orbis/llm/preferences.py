@@ -33,14 +33,12 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     once counts once, by the smallest role and text. Rows without an id or a
     turn number belong to no conversation and are left out.
     """
-    turn = F.struct("role", "text")
-    sides = chosen.select("conv_id", "turn", turn.alias("c"), F.lit(None).cast("struct<role:string,text:string>").alias("r"))
-    sides = sides.unionAll(rejected.select("conv_id", "turn", F.lit(None).cast("struct<role:string,text:string>"), turn))
-    turns = (
-        sides.where("conv_id is not null and turn is not null")
-        .groupBy("conv_id", "turn")
-        .agg(F.min("c").alias("c"), F.min("r").alias("r"))
-    )
+
+    def side(turns: DataFrame, name: str) -> DataFrame:
+        placed = turns.where("conv_id is not null and turn is not null")
+        return placed.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias(name))
+
+    turns = side(chosen, "c").join(side(rejected, "r"), ["conv_id", "turn"], "full")
     differs = ~F.col("c").eqNullSafe(F.col("r"))
     splits = turns.groupBy("conv_id").agg(
         F.min(F.when(differs, F.col("turn"))).alias("split"),
