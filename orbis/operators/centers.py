@@ -1,24 +1,21 @@
-"""Small center sets used as constants inside point-wise expressions.
+"""Center sets as constants inside point-wise expressions.
 
-A center set is collected to the driver once (its size is checked) and each
-distance to a center becomes a plain arithmetic column expression, so the
-nearest-center search over a large point table is a single map-side
-projection: no join, no shuffle, and it stays inside generated code.
+A center set is a parameter of a job: it is collected to the driver once and
+becomes one constant array in the plan. Nearest-center search over a large point
+table is then a single map-side projection, with no join and no shuffle, and the
+plan is the same for three centers and for many thousands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Upper bound on the number of centers turned into literal expressions.
-MAX_CENTERS = 4096
-
-
 @dataclass(frozen=True)
 class Centers:
     """An ordered center set: ``ranks[i]`` is the rank of ``coords[i]``."""
@@ -30,26 +27,16 @@ class Centers:
     def __len__(self) -> int:
         return len(self.ranks)
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        ids = self.point_ids or (None,) * len(self)
-        rows = [(int(r), i, [float(x) for x in c]) for r, i, c in zip(self.ranks, ids, self.coords)]
-        return spark.createDataFrame(
-            rows, "center_rank int, point_id bigint, coords array<double>"
-        )
-
 
 def collect_centers(
     centers: DataFrame,
     rank_col: str = "center_rank",
     coords_col: str = "coords",
     id_col: str | None = None,
-    max_centers: int = MAX_CENTERS,
 ) -> Centers:
-    """Bring a center set to the driver, refusing sets above ``max_centers``."""
+    """Bring a center set to the driver in rank order."""
     cols = [rank_col, coords_col] + ([id_col] if id_col else [])
-    rows = centers.select(*cols).orderBy(rank_col).limit(max_centers + 1).collect()
-    if len(rows) > max_centers:
-        raise ValueError(f"center set has more than {max_centers} centers")
+    rows = centers.select(*cols).orderBy(rank_col).collect()
     return Centers(
         ranks=tuple(int(r[0]) for r in rows),
         coords=tuple(tuple(float(x) for x in r[1]) for r in rows),
@@ -63,36 +50,27 @@ def centers_from_rows(rows: Sequence[tuple[int, Sequence[float]]]) -> Centers:
     )
 
 
-def _num(v: float) -> str:
-    """A double literal in Spark SQL that parses back to exactly ``v``."""
-    v = float(v)
-    if v != v or v in (float("inf"), float("-inf")):
-        return f"CAST('{v!r}' AS DOUBLE)"
-    return f"({v!r}D)".replace("e", "E")
+def _distance_to_each(coords: str, centers: Centers) -> Callable[[Column], Column]:
+    """The distance from column ``coords`` to the center at a given position.
 
+    All coordinates stand in one flat array, so the set is a single constant.
+    Squares are added in coordinate order.
+    """
+    flat = F.lit(np.array(centers.coords, dtype=np.float64).ravel())
+    dim = len(centers.coords[0])
 
-def distance_sql(coords: str, center: Sequence[float]) -> str:
-    """SQL text of the distance from array column ``coords`` to one center.
+    def distance(position: Column) -> Column:
+        total = None
+        for i in range(dim):
+            diff = F.col(coords).getItem(i) - F.get(flat, position * dim + i)
+            total = diff * diff if total is None else total + diff * diff
+        return F.sqrt(total)
 
-    Squares are added in coordinate order; the expression is built as text
-    and parsed once on the JVM side, which keeps large center sets cheap to
-    plan.
-    """
-    terms = [
-        f"((`{coords}`[{i}] - {_num(c)}) * (`{coords}`[{i}] - {_num(c)}))"
-        for i, c in enumerate(center)
-    ]
-    return f"sqrt({' + '.join(terms)})"
+    return distance
 
 
-def nearest_sql(coords: str, centers: Centers) -> str:
-    options = [
-        f"named_struct('distance', {distance_sql(coords, c)}, 'center_rank', CAST({int(r)} AS INT))"
-        for c, r in zip(centers.coords, centers.ranks)
-    ]
-    if not options:
-        return "CAST(NULL AS STRUCT<distance: DOUBLE, center_rank: INT>)"
-    return options[0] if len(options) == 1 else f"least({', '.join(options)})"
+def _positions(centers: Centers) -> Column:
+    return F.sequence(F.lit(0), F.lit(len(centers) - 1))
 
 
 def nearest(coords: str, centers: Centers) -> Column:
@@ -101,12 +79,21 @@ def nearest(coords: str, centers: Centers) -> Column:
     Structs compare field by field, so among equally near centers the lower
     rank wins. Null when the set is empty.
     """
-    return F.expr(nearest_sql(coords, centers))
+    if len(centers) == 0:
+        return F.lit(None).cast("struct<distance: double, center_rank: int>")
+    distance = _distance_to_each(coords, centers)
+    ranks = F.lit(np.array(centers.ranks, dtype=np.int32))
+    return F.array_min(
+        F.transform(
+            _positions(centers),
+            lambda i: F.struct(distance(i).alias("distance"), F.get(ranks, i).alias("center_rank")),
+        )
+    )
 
 
 def within_any(coords: str, centers: Centers, radius: float) -> Column:
     """True when some center lies at distance ``<= radius``."""
     if len(centers) == 0:
         return F.lit(False)
-    tests = [f"({distance_sql(coords, c)} <= {_num(radius)})" for c in centers.coords]
-    return F.expr(" OR ".join(tests))
+    distance = _distance_to_each(coords, centers)
+    return F.exists(_positions(centers), lambda i: distance(i) <= F.lit(float(radius)))

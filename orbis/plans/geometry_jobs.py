@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbis.functions.distance import euclidean
 from orbis.operators import geometry as geo
-from orbis.operators.centers import Centers, collect_centers, nearest
+from orbis.operators.centers import Centers, collect_centers
 from orbis.operators.ordering import top_n_per_group
 from orbis.operators.scalars import attach_scalars
 from orbis.sources.sinks import side_table_path
@@ -20,8 +21,6 @@ from orbis.sources.tables import (
 
 PICKUP_DIM = 2
 FEATURE_DIM = 8
-# Upper bound on the candidate centers of one target scored by one job.
-MAX_SCORED_CENTERS = 20000
 
 
 def valid_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,12 +233,11 @@ def weighted_points(spark: SparkSession, tables_dir: str, quarantine_path: str |
     """Valid feature points with missing weights set to one.
 
     Invalid rows are written with their ``point_id`` and reason to
-    ``quarantine_path`` when one is given.
+    ``quarantine_path``, or to a fresh folder under the checkpoint root.
     """
     raw = load_table(spark, tables_dir, "feature_points")
     quarantine_path = side_table_path(raw, "feature-quarantine", quarantine_path)
-    if quarantine_path is not None:
-        invalid_feature_points(raw, FEATURE_DIM).write.mode("overwrite").parquet(quarantine_path)
+    invalid_feature_points(raw, FEATURE_DIM).write.mode("overwrite").parquet(quarantine_path)
     return feature_points(raw, FEATURE_DIM)
 
 
@@ -276,112 +274,55 @@ FROM c a JOIN c b ON a.set_id = b.set_id AND a.center_rank < b.center_rank
 """
 
 
-# Largest number of centers whose distances share one projection; more would
-# make generated code too large, so sets are scored in chunks of this size.
-CENTERS_PER_PASS = 64
-
-
-def _chunks(by_set: dict[int, Centers], limit: int) -> list[list[int]]:
-    out, cur, size = [], [], 0
-    for sid, cs in by_set.items():
-        if cur and size + len(cs) > limit:
-            out.append(cur)
-            cur, size = [], 0
-        cur.append(sid)
-        size += len(cs)
-    if cur:
-        out.append(cur)
-    return out
-
-
 def score_center_sets(spark: SparkSession, tables_dir: str, z: int = 10) -> DataFrame:
     """Objective with ``z`` outliers and the largest distance for every center set.
 
-    The sets of a target are scored together: each set's nearest-center
-    distance becomes a column of one projection over that target's points,
-    the columns are stacked to ``(set_id, distance)`` and a per-set
-    top-(z+1) is kept, which the optimizer limits per task before the
-    shuffle. Sets are grouped so one projection holds at most
-    :data:`CENTERS_PER_PASS` centers.
+    The sets of a target are broadcast together as one array column, so its
+    points are read once whatever the number of sets and centers. Per set the
+    z+1 largest distances are kept, which the optimizer limits per task before
+    the shuffle.
     """
     sets = load_table(spark, tables_dir, "center_sets").dropDuplicates(["set_id", "center_rank"])
-    targets = {
-        "pickups": valid_pickups(spark, tables_dir),
-        "feature_points": valid_features(spark, tables_dir),
-    }
     results = []
-    for target, points in targets.items():
-        rows = (
+    for target, points, dim in (
+        ("pickups", valid_pickups(spark, tables_dir), PICKUP_DIM),
+        ("feature_points", valid_features(spark, tables_dir), FEATURE_DIM),
+    ):
+        by_set = (
             sets.where(F.col("target") == target)
-            .select("set_id", "center_rank", "coords")
-            .orderBy("set_id", "center_rank")
-            .limit(MAX_SCORED_CENTERS + 1)
-            .collect()
+            .groupBy(F.col("set_id").cast("long").alias("set_id"))
+            .agg(F.collect_list(F.col("coords").cast("array<double>")).alias("centers"))
         )
-        if len(rows) > MAX_SCORED_CENTERS:
-            raise ValueError(f"more than {MAX_SCORED_CENTERS} candidate centers for {target}")
-        grouped: dict[int, list] = {}
-        for r in rows:
-            grouped.setdefault(int(r["set_id"]), []).append((int(r["center_rank"]), r["coords"]))
-        if not grouped:
-            continue
-        by_set = {
-            sid: Centers(
-                ranks=tuple(rank for rank, _ in cs),
-                coords=tuple(tuple(map(float, c)) for _, c in cs),
-            )
-            for sid, cs in grouped.items()
-        }
-        stacked = None
-        for chunk in _chunks(by_set, CENTERS_PER_PASS):
-            wide = points.select(
-                "point_id",
-                *[
-                    nearest("coords", by_set[sid]).getField("distance").alias(f"d{sid}")
-                    for sid in chunk
-                ],
-            )
-            part = wide.select(
-                "point_id",
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(sid).cast("long").alias("set_id"),
-                                F.col(f"d{sid}").alias("distance"),
-                            )
-                            for sid in chunk
-                        ]
-                    )
-                ).alias("s"),
-            ).select("point_id", "s.set_id", "s.distance")
-            stacked = part if stacked is None else stacked.unionByName(part)
+        all_sets = by_set.agg(F.collect_list(F.struct("set_id", "centers")).alias("sets"))
+        scored = attach_scalars(points.select("point_id", "coords"), all_sets).select(
+            "point_id", "coords", F.explode("sets").alias("s")
+        )
+        distance = F.array_min(F.transform("s.centers", lambda c: euclidean(F.col("coords"), c, dim)))
         best = top_n_per_group(
-            stacked, ["set_id"], z + 1, [F.col("distance").desc(), F.col("point_id").asc()]
+            scored.select("point_id", "s.set_id", distance.alias("distance")),
+            ["set_id"],
+            z + 1,
+            [F.col("distance").desc(), F.col("point_id").asc()],
         )
         per_set = best.groupBy("set_id").agg(
             F.max("distance").alias("max_distance"),
             F.min(F.when(F.col("rank") == z + 1, F.col("distance"))).alias("objective_z10"),
         )
-        meta = spark.createDataFrame(
-            [(sid, target, len(cs)) for sid, cs in by_set.items()],
-            "set_id long, target string, n_centers int",
+        meta = attach_scalars(
+            by_set.select("set_id", F.size("centers").alias("n_centers")),
+            points.agg(F.count(F.lit(1)).alias("n_points")),
         )
-        meta = attach_scalars(meta, points.agg(F.count(F.lit(1)).alias("n_points")))
         results.append(
             meta.join(per_set, "set_id", "left").select(
                 "set_id",
-                "target",
+                F.lit(target).alias("target"),
                 "n_centers",
                 "n_points",
                 F.coalesce("objective_z10", F.lit(0.0)).alias("objective_z10"),
                 "max_distance",
             )
         )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return results[0].unionByName(results[1])
 
 
 SCORE_CENTER_SETS_SQL = (

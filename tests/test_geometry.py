@@ -1,11 +1,13 @@
 import itertools
 import math
 
+import numpy as np
 import pytest
 
 from oracle import assert_same
 from orbis.operators import geometry as geo
 from orbis.operators.centers import centers_from_rows
+from orbis.operators.kcenter_local import distances_to
 from orbis.plans import geometry_jobs as gj
 
 ORACLE_QUERIES = [
@@ -88,3 +90,15 @@ def test_initial_radius_with_copies_and_one_seed(spark):
     assert tuple(geo.initial_radius(one, 1, 1).collect()[0]) == (1, 0.0)
     apart = _points(spark, [(0.0, 0.0), (3.0, 4.0), (30.0, 40.0)])
     assert geo.initial_radius(apart, 1, 1).collect()[0]["initial_radius"] == 2.5
+
+
+def test_center_set_of_any_size(spark):
+    rng = np.random.default_rng(1)
+    X, C = rng.normal(size=(50, 3)), rng.normal(size=(6000, 3))
+    points = spark.createDataFrame(
+        [(i, x.tolist()) for i, x in enumerate(X)], "point_id bigint, coords array<double>"
+    )
+    got = geo.nearest_center(points, centers_from_rows(list(enumerate(C)))).orderBy("point_id").collect()
+    distances = np.array([distances_to(C, x) for x in X])
+    assert [r["center_rank"] for r in got] == distances.argmin(axis=1).tolist()
+    assert [r["distance"] for r in got] == distances.min(axis=1).tolist()
