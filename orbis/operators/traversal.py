@@ -1,84 +1,78 @@
 """Farthest-first traversal and weighted coresets, distributed.
 
-All buckets advance together, one Spark job per step: every point carries
-its distance to the nearest center chosen so far in its bucket (and that
-center's rank); a step picks, per bucket, the point farthest from its
-centers (lowest id on ties) and folds the new centers in through a
-broadcast join on the bucket key. The per-point state is persisted between
-steps and its lineage cut periodically, so a lost executor replays at most a
-few steps. No bucket is ever gathered into one task.
+Points are first reduced to distinct locations per bucket. A pass over them
+returns, per bucket, the locations farthest from the centers chosen so far.
+Distances to the nearest center only shrink as centers are added, so the driver
+can go on choosing among the returned locations for as long as the best of them
+is at least as far as the last one returned was: no location left out can beat
+it. One pass thus settles several centers, all buckets advance together, and no
+bucket is ever gathered into one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orbis.functions.distance import euclidean
-from orbis.operators.ordering import with_position
-from orbis.session import checkpoint_root
+from orbis.operators.kcenter_local import distances_to
+from orbis.operators.ordering import top_n_per_group, with_position
 
-# Steps between reliable checkpoints of the per-point traversal state.
-CHECKPOINT_EVERY = 8
+# Locations that a pass returns per bucket.
+CANDIDATES = 512
+
+CENTERS = "bucket int, center_rank int, point_id bigint, coords array<double>, selection_distance double"
 
 
 @dataclass
 class Traversal:
     """Chosen centers (``bucket, center_rank, point_id, coords,
-    selection_distance``) and the final per-point state (``bucket, point_id,
-    coords, weight, near_distance, near_rank``)."""
+    selection_distance``), the persisted distinct locations (``bucket, coords,
+    point_id, weight``) and the number of passes over them."""
 
     centers: DataFrame
-    state: DataFrame
-    previous: DataFrame | None = None
+    locations: DataFrame
+    passes: int
 
-    def release(self) -> None:
-        self.state.unpersist()
-        if self.previous is not None:
-            self.previous.unpersist()
 
+def _near(locations: DataFrame, centers: DataFrame, dim: int | None) -> DataFrame:
+    """``locations`` with ``near``: distance and rank of the nearest center of their bucket.
 
-def _advance(state: DataFrame, chosen: DataFrame, dim: int | None) -> DataFrame:
-    c = chosen.select(
-        "bucket", F.col("coords").alias("_c"), F.col("center_rank").alias("_rank")
-    )
-    joined = state.join(F.broadcast(c), "bucket", "left")
-    d = euclidean(F.col("coords"), F.col("_c"), dim)
-    closer = F.col("_c").isNotNull() & (d < F.col("near_distance"))
-    return joined.select(
-        "bucket",
-        "point_id",
-        "coords",
-        "weight",
-        F.when(closer, d).otherwise(F.col("near_distance")).alias("near_distance"),
-        F.when(closer, F.col("_rank")).otherwise(F.col("near_rank")).alias("near_rank"),
+    The earlier center wins among equally near ones.
+    """
+    sets = centers.groupBy("bucket").agg(
+        F.sort_array(F.collect_list(F.struct("center_rank", "coords"))).alias("_centers")
     )
-
-
-def _pick(state: DataFrame, first: bool) -> list:
-    # Per bucket, the largest (distance, -point_id) wins: the farthest point,
-    # the lowest id among equals. One partial aggregation per task, one small
-    # shuffle of a row per bucket.
-    best = state.groupBy("bucket").agg(
-        F.max(
-            F.struct(
-                F.col("near_distance").alias("d"),
-                (-F.col("point_id")).alias("neg_id"),
-                F.col("coords").alias("coords"),
-            )
-        ).alias("m")
+    distances = F.transform(
+        "_centers",
+        lambda c: F.struct(
+            euclidean(F.col("coords"), c["coords"], dim).alias("distance"),
+            c["center_rank"].alias("center_rank"),
+        ),
     )
-    if not first:
-        best = best.where(F.col("m.d") > 0)
-    return best.select(
-        "bucket",
-        (-F.col("m.neg_id")).alias("point_id"),
-        F.col("m.d").alias("selection_distance"),
-        F.col("m.coords").alias("coords"),
-    ).collect()
+    return locations.join(F.broadcast(sets), "bucket").withColumn("near", F.array_min(distances)).drop("_centers")
+
+
+def _choose(candidates: list[Row], chosen: list[tuple], m: int) -> bool:
+    """Extend ``chosen`` from one bucket's candidates; true if another pass is needed."""
+    ids = np.array([r["point_id"] for r in candidates])
+    coords = np.array([r["coords"] for r in candidates], dtype=float)
+    near = np.array([r["distance"] for r in candidates])
+    left_out = len(candidates) == CANDIDATES
+    last = (near[-1], -ids[-1])
+    while len(chosen) < m:
+        best = np.lexsort((ids, -near))[0]
+        if left_out and (near[best], -ids[best]) < last:
+            return True
+        if near[best] <= 0:
+            return False
+        chosen.append((int(ids[best]), coords[best].tolist(), float(near[best])))
+        near = np.minimum(near, distances_to(coords, coords[best]))
+    return False
 
 
 def farthest_first_traversal(
@@ -88,72 +82,53 @@ def farthest_first_traversal(
 
     The first center of a bucket is its lowest ``point_id``; a bucket stops
     early once every point is at distance 0 from a chosen one, so no
-    location is chosen twice.
+    location is chosen twice. Among equally far points the lowest id wins.
     """
     if m < 1:
         raise ValueError("m must be >= 1")
     spark = points.sparkSession
     bucket = F.col(bucket_col) if bucket_col else F.lit(0)
-    state = points.select(
-        bucket.cast("int").alias("bucket"),
-        "point_id",
-        "coords",
-        F.coalesce(F.col("weight"), F.lit(1)).cast("long").alias("weight")
-        if "weight" in points.columns
-        else F.lit(1).cast("long").alias("weight"),
-        F.lit(float("inf")).alias("near_distance"),
-        F.lit(None).cast("int").alias("near_rank"),
-    ).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    chosen_rows: list[tuple] = []
-    schema = "bucket int, center_rank int, point_id bigint, coords array<double>, selection_distance double"
-    use_checkpoint = bool(checkpoint_root(spark))
-    previous = None
-    for step in range(m):
-        # Picking reads the new state, which caches it; only then can the
-        # state it was derived from be released without a recomputation.
-        picked = _pick(state, first=(step == 0))
-        if previous is not None:
-            previous.unpersist()
-            previous = None
-        if not picked:
-            break
-        rows = [
-            (
-                int(r["bucket"]),
-                step,
-                int(r["point_id"]),
-                [float(x) for x in r["coords"]],
-                None if step == 0 else float(r["selection_distance"]),
-            )
-            for r in picked
-        ]
-        chosen_rows.extend(rows)
-        new = _advance(state, spark.createDataFrame(rows, schema), dim)
-        if use_checkpoint and (step + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint(eager=True)
-            state.unpersist()
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            previous = state
-        state = new
-    centers = spark.createDataFrame(chosen_rows, schema)
-    return Traversal(centers=centers, state=state, previous=previous)
+    weight = F.coalesce("weight", F.lit(1)) if "weight" in points.columns else F.lit(1)
+    locations = (
+        points.select(bucket.cast("int").alias("bucket"), "point_id", "coords", weight.alias("weight"))
+        .groupBy("bucket", "coords")
+        .agg(F.min("point_id").alias("point_id"), F.sum("weight").cast("long").alias("weight"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    first = locations.groupBy("bucket").agg(F.min(F.struct("point_id", "coords")).alias("first")).collect()
+    chosen = {r["bucket"]: [(r["first"]["point_id"], r["first"]["coords"], None)] for r in first}
+
+    def centers() -> DataFrame:
+        rows = [(b, rank, *center) for b, found in chosen.items() for rank, center in enumerate(found)]
+        return spark.createDataFrame(rows, CENTERS)
+
+    active = list(chosen) if m > 1 else []
+    passes = 1
+    order = [F.col("distance").desc(), F.col("point_id").asc()]
+    while active:
+        far = _near(locations.where(F.col("bucket").isin(active)), centers(), dim).select(
+            "bucket", "point_id", "coords", F.col("near.distance").alias("distance")
+        )
+        found: dict[int, list[Row]] = {}
+        for row in top_n_per_group(far, ["bucket"], CANDIDATES, order).orderBy("bucket", "rank").collect():
+            found.setdefault(row["bucket"], []).append(row)
+        active = [b for b, candidates in found.items() if _choose(candidates, chosen[b], m)]
+        passes += 1
+    return Traversal(centers=centers(), locations=locations, passes=passes)
 
 
 def farthest_first(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
     """``center_rank, point_id, selection_distance`` over the whole table."""
     t = farthest_first_traversal(points, m, dim)
-    out = t.centers.select("center_rank", "point_id", "selection_distance")
-    t.release()
-    return out
+    t.locations.unpersist()
+    return t.centers.select("center_rank", "point_id", "selection_distance")
 
 
 def farthest_first_by_bucket(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
     """``bucket, center_rank, point_id`` per bucket of a bucketed table."""
     t = farthest_first_traversal(points, m, dim, bucket_col="bucket")
-    out = t.centers.select("bucket", "center_rank", "point_id")
-    t.release()
-    return out
+    t.locations.unpersist()
+    return t.centers.select("bucket", "center_rank", "point_id")
 
 
 def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
@@ -164,8 +139,10 @@ def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataF
     ties, so the weights of a bucket sum to its weight.
     """
     t = farthest_first_traversal(points, m, dim, bucket_col="bucket")
-    weights = t.state.groupBy("bucket", F.col("near_rank").alias("center_rank")).agg(
-        F.sum("weight").cast("long").alias("weight")
+    weights = (
+        _near(t.locations, t.centers, dim)
+        .groupBy("bucket", F.col("near.center_rank").alias("center_rank"))
+        .agg(F.sum("weight").cast("long").alias("weight"))
     )
     out = (
         t.centers.join(weights, ["bucket", "center_rank"], "left")
@@ -176,10 +153,10 @@ def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataF
             "coords",
             F.coalesce("weight", F.lit(0)).cast("long").alias("weight"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     out.count()
-    t.release()
+    t.locations.unpersist()
     return out
 
 
