@@ -18,9 +18,7 @@ from pyspark import cloudpickle
 # value means workers need only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest group solved inside one task; the distance rows are computed in
-# blocks, so memory stays at BLOCK x n doubles.
-MAX_LOCAL_POINTS = 50_000
+# Distance rows are computed in blocks, so memory stays at BLOCK x n doubles.
 BLOCK = 1024
 
 

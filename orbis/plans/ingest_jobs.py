@@ -101,12 +101,11 @@ def read_points(spark: SparkSession, tables_dir: str, unreadable_path: str | Non
     """Numbered points of any dimension from raw point lines.
 
     Unreadable lines are written with their file and line number to
-    ``unreadable_path`` when one is given.
+    ``unreadable_path``, or to a fresh folder under the checkpoint root.
     """
     unreadable = pt.unreadable_points(spark, tables_dir)
     unreadable_path = side_table_path(unreadable, "unreadable-points", unreadable_path)
-    if unreadable_path is not None:
-        unreadable.write.mode("overwrite").parquet(unreadable_path)
+    unreadable.write.mode("overwrite").parquet(unreadable_path)
     return pt.read_points(spark, tables_dir)
 
 

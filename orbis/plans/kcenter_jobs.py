@@ -16,7 +16,7 @@ from orbis.operators.kcenter import greedy_cover as distributed_greedy_cover
 from orbis.operators.kcenter import weighted_locations
 from orbis.plans.geometry_jobs import FEATURE_DIM, PICKUP_DIM, valid_features, valid_pickups
 from orbis.sources.point_text import parse_point_lines, with_dimension_check
-from orbis.sources.sinks import report_table
+from orbis.sources.sinks import report_table, side_table_path
 from orbis.sources.tables import load_table
 
 CENTER_SCHEMA = "center_rank int, point_id bigint, initial_radius double, final_radius double, n_guesses int"
@@ -211,34 +211,14 @@ def _solve_coreset(k: int, z: int, alpha: float):
 def solve_on_coreset(coreset: DataFrame, k: int, z: int, alpha: float = 2.0) -> DataFrame:
     """Round two: the radius search on a gathered coreset.
 
-    A coreset has at most buckets x (k+z+1) rows, so it is solved inside one
-    task when it holds at most :data:`~orbis.operators.kcenter_local.MAX_LOCAL_POINTS`
-    rows; a larger one is solved with the distributed search.
+    A coreset has at most buckets x (k+z+1) rows, a bound set by the
+    parameters and not by the data, so one task solves it.
     """
-    spark = coreset.sparkSession
-    n = coreset.limit(local.MAX_LOCAL_POINTS + 1).count()
-    if n == 0:
-        return spark.createDataFrame([], SOLUTION_SCHEMA)
-    if n <= local.MAX_LOCAL_POINTS:
-        return (
-            coreset.withColumn("_all", F.lit(0))
-            .groupBy("_all")
-            .applyInPandas(_solve_coreset(k, z, alpha), SOLUTION_SCHEMA)
-        )
-    pts = coreset.select(
-        F.col("coreset_id").alias("point_id"), "coords", "weight", "source_id"
+    return (
+        coreset.withColumn("_all", F.lit(0))
+        .groupBy("_all")
+        .applyInPandas(_solve_coreset(k, z, alpha), SOLUTION_SCHEMA)
     )
-    dim = len(pts.select("coords").first()["coords"])
-    guesses = radius_search(pts, dim, k, z, alpha)
-    ids = {r["point_id"]: r["source_id"] for r in pts.where(
-        F.col("point_id").isin([s.order_id for s in guesses[-1].steps])
-    ).collect()}
-    rows = [
-        (i, int(ids[s.order_id]), list(s.coords), float(guesses[0].radius),
-         float(guesses[-1].radius), len(guesses))
-        for i, s in enumerate(guesses[-1].steps)
-    ]
-    return spark.createDataFrame(rows, SOLUTION_SCHEMA)
 
 
 def coreset_solution(
@@ -281,10 +261,13 @@ def coreset_kcenter_report(
     output_path: str | None = None,
     coreset_path: str | None = None,
 ) -> DataFrame:
-    """Two-round coreset k-center with the objective on the full input."""
+    """Two-round coreset k-center with the objective on the full input.
+
+    The coreset is kept as a table at ``coreset_path``, or in a fresh folder
+    under the checkpoint root.
+    """
     points, coreset, solution = _pickup_solution(spark, tables_dir, k, z, n_buckets)
-    if coreset_path is not None:
-        coreset.write.mode("overwrite").parquet(coreset_path)
+    coreset.write.mode("overwrite").parquet(side_table_path(points, "pickup-coreset", coreset_path))
     centers = _solution_centers(solution)
     first = solution.select("initial_radius", "final_radius", "n_guesses").limit(1).collect()
     init, final, ng = (first[0][0], first[0][1], first[0][2]) if first else (0.0, 0.0, 0)
@@ -425,20 +408,25 @@ def _file_report(k: int, z: int, alpha: float):
 
 
 def kcenter_report_per_file(
-    spark: SparkSession, tables_dir: str, k: int = 3, z: int = 5, alpha: float = 0.0
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 3,
+    z: int = 5,
+    alpha: float = 0.0,
+    points_per_task: int = 50_000,
 ) -> DataFrame:
     """Sequential k-center report for every raw point file, in line order.
 
     A file's points are its lines of finite numbers whose count matches the
-    dimension in the file name. Files up to
-    :data:`~orbis.operators.kcenter_local.MAX_LOCAL_POINTS` points are solved
-    one task per file; larger files use the distributed search.
+    dimension in the file name. Files of up to
+    ``points_per_task`` points are solved one task per file; the distributed
+    search gives the same rows for files that are too large for one task.
     """
     local.check_parameters(k, z, alpha)
     parsed = with_dimension_check(parse_point_lines(load_table(spark, tables_dir, "point_text")))
     pts = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "coords", "dim")
     sizes = pts.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.first("dim").alias("dim"))
-    big = [r for r in sizes.where(F.col("n") > local.MAX_LOCAL_POINTS).collect()]
+    big = [r for r in sizes.where(F.col("n") > points_per_task).collect()]
     big_names = [r["file_name"] for r in big]
     small = pts.where(~F.col("file_name").isin(big_names)) if big_names else pts
     out = small.groupBy("file_name").applyInPandas(_file_report(k, z, alpha), FILE_REPORT_SCHEMA)

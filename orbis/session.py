@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew-join
 # splitting, so a hot key (one product, customer or location holding a large
@@ -17,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state on local disk, so that seen purchase pairs need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -63,17 +66,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if not checkpoint_root(spark) and spark.sparkContext.master.startswith("local"):
         return tempfile.mkdtemp(prefix=f"orbis-{name}-")
     return f"{require_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` so that later steps do not recompute its lineage.
-
-    Uses a reliable checkpoint when the session has a checkpoint folder, so
-    a lost executor does not force a replay of every earlier step; otherwise
-    the frame is persisted to memory and disk.
-    """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out

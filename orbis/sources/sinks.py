@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from orbis.session import checkpoint_root, new_run_dir
+from orbis.session import new_run_dir
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -32,22 +32,12 @@ def report_table(df: DataFrame, name: str, output_path: str | None = None) -> Da
     """Store a job's report and return it as read back from storage.
 
     The report goes to ``output_path`` when given, else to a fresh folder
-    under the session's checkpoint root. Without either, the report is
-    returned as a lazy plan.
+    under the session's checkpoint root.
     """
-    spark = df.sparkSession
-    if output_path is None:
-        if not checkpoint_root(spark):
-            return df
-        output_path = new_run_dir(spark, f"report-{name}")
-    return write_table(df, output_path)
+    return write_table(df, output_path or new_run_dir(df.sparkSession, f"report-{name}"))
 
 
-def side_table_path(df: DataFrame, name: str, path: str | None) -> str | None:
+def side_table_path(df: DataFrame, name: str, path: str | None) -> str:
     """Where a job's side output (a quarantine) goes: ``path`` if given, else
-    a fresh folder under the checkpoint root, else nowhere."""
-    if path is not None:
-        return path
-    if checkpoint_root(df.sparkSession):
-        return new_run_dir(df.sparkSession, name)
-    return None
+    a fresh folder under the checkpoint root."""
+    return path or new_run_dir(df.sparkSession, name)

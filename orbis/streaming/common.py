@@ -11,6 +11,8 @@ from orbis.session import new_run_dir
 from orbis.sources.sinks import read_if_present
 
 BATCH_COL = "_batch"
+# Files a micro-batch takes at most, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
 
 
 def _stream_path(path: str) -> str:
@@ -27,9 +29,9 @@ def _stream_path(path: str) -> str:
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` (a folder or one file)."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", int(max_files_per_trigger or FILES_PER_BATCH)
+    )
     return reader.parquet(_stream_path(path))
 
 

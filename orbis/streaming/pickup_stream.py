@@ -124,6 +124,9 @@ def streaming_center_objective(
     )
 
 
+# Parts in which each bucket of a micro-batch is first reduced. The coreset depends
+# on it, so it is the same on every cluster.
+SLICES = 64
 CORESET_SCHEMA = "bucket int, point_id bigint, coords array<double>, weight bigint"
 
 
@@ -156,10 +159,9 @@ def stream_coreset_kcenter(
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = previous_snapshot(spark, f"{out}/coreset", schema, batch_id)
         # First reduction: slices of a bucket, each a bounded share of the batch.
-        slices = max(1, int(spark.sparkContext.defaultParallelism))
         reduced = (
             batch.select("bucket", "point_id", "coords", "weight")
-            .withColumn("_slice", F.pmod(F.xxhash64("point_id"), F.lit(slices)))
+            .withColumn("_slice", F.pmod(F.xxhash64("point_id"), F.lit(SLICES)))
             .withColumn("_new", F.lit(1))
             .groupBy("bucket", "_slice")
             .applyInPandas(local.coreset_compressor(m), schema)

@@ -105,6 +105,26 @@ def test_farthest_first_matches_in_task_traversal(spark):
     assert [r["selection_distance"] for r in got] == sel
 
 
+def test_traversal_settles_several_centers_per_pass(spark):
+    X, _ = _random_points(3, 3000, 2)
+    pts = _points(spark, [tuple(x) for x in X])
+    t = trav.farthest_first_traversal(pts, 40, 2)
+    chosen, _, _, _ = local.farthest_first(X, 40)
+    assert [r["point_id"] for r in t.centers.orderBy("center_rank").collect()] == chosen
+    assert t.passes < 20
+
+
+def test_point_files_get_one_report_however_they_are_solved(spark, scratch_dir):
+    X, _ = _random_points(5, 60, 2)
+    lines = [("a_d2.txt" if i % 3 else "b_d2.txt", i, f"{x},{y}") for i, (x, y) in enumerate(X)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(
+        f"{scratch_dir}/point_text.parquet"
+    )
+    in_tasks = kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4).collect()
+    spread = kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4, points_per_task=30).collect()
+    assert len(in_tasks) == 2 and sorted(in_tasks) == sorted(spread)
+
+
 def test_coreset_weights_and_partitioning(spark):
     X, _ = _random_points(11, 200, 2)
     pts = geo.assign_buckets(_points(spark, [tuple(x) for x in X]), 4)
