@@ -7,6 +7,7 @@ import os
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -155,6 +156,9 @@ class PieceEncoder:
 
     # White space other than single spaces and line ends is left to slow_pieces.
     UNUSUAL = re.compile(r"[^\S \n]")
+    # Punctuation at the end of a piece, after a Latin letter or digit. Other letters
+    # and I with a dot may end in a mark once normalized; <, > and | occur in special tokens.
+    MARKS = re.compile(r"(?<=[^\W_\u0130\u0250-\U0010ffff])[!-/:;=?@\[-`{}~]+\Z")
     SEPARATOR = "<|endoftext|>"
 
     def __init__(self, path: str, max_pieces: int = 1_200_000):
@@ -166,7 +170,9 @@ class PieceEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.max_pieces = max_pieces
         self.starts, self.inner = _Pieces(), _Pieces()
-        self._stops = dict(zip(".,", self._encode([".", ","]), strict=True))
+        self._marks = lru_cache(10_000)(lambda marks: self._encode([marks])[0])
+        normalizer = self.tokenizer.normalizer
+        self.line_ends_are_spaces = normalizer is not None and normalizer.normalize_str("\n") == " "
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece. They are encoded as one text, between separators."""
@@ -183,14 +189,15 @@ class PieceEncoder:
         return [data[a * size : b * size] for a, b in zip([0, *(e + 1 for e in ends)], ends, strict=False)]
 
     def _learn(self, new: list[str], known: _Pieces, before: str) -> dict[str, bytes]:
-        """The ids of pieces not met before. A full stop or comma after a letter
-        is always a token of its own, so the word before it may be known."""
-        bare = {p: p[:-1] for p in new if p[-1:] in (".", ",") and p[-2:-1].isalpha()}
-        words = dict.fromkeys(bare.get(p, p) for p in new)
+        """The ids of pieces not met before. Punctuation after a letter never
+        joins it in one token, so the word before it may be known."""
+        marks = {p: found.start() for p in new if (found := self.MARKS.search(p))}
+        words = dict.fromkeys(p[: marks.get(p)] for p in new)
         unmet = [w for w in words if w not in known]
         ids = dict(zip(unmet, self._encode([before + w for w in unmet]), strict=True))
-        for piece, word in bare.items():
-            ids[piece] = (ids[word] if word in ids else known[word]) + self._stops[piece[-1]]
+        for piece, at in marks.items():
+            word = piece[:at]
+            ids[piece] = (ids[word] if word in ids else known[word]) + self._marks(piece[at:])
         return ids
 
     def _look_up(self, pieces: list[str], known: _Pieces, before: str) -> bytes:
@@ -208,6 +215,8 @@ class PieceEncoder:
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian integers of ``self.dtype``."""
         text = text or ""
+        if self.line_ends_are_spaces:
+            text = text.replace("\n", " ")
         if "  " in text or " \n" in text or "\n " in text or text[:1] == " " or text[-1:] == " " or self.UNUSUAL.search(text):
             pieces = self.slow_pieces(text)
         else:

@@ -19,6 +19,7 @@ TEXTS = [
     "tabs\tand\n\nline ends \n mixed  with   runs",
     "don't we've x.. y,. 1. é, ß. 你好, 世界",
     "a <|endoftext|> b",
+    "ends of words: a&&& b$!. İ!! क़! ΑΣ.\nNext line,\nand x²!! a_! it's! <|endoftext|>!!",
     "long " * 3000,
 ]
 SCHEMA = "doc_id bigint, text string, start string, ids int"
