@@ -56,8 +56,12 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def pair_count(tx: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
-    """One row: ``n_pairs``, the exact number of distinct pairs."""
-    return product_customer_pairs(tx, country).agg(F.count(F.lit(1)).alias("n_pairs"))
+    """One row: ``n_pairs``, the exact number of distinct pairs.
+
+    It is the sum of the popularities, so a report that also ranks products
+    shares one pass over the purchases between both.
+    """
+    return product_popularity(tx, country).agg(F.coalesce(F.sum("popularity"), F.lit(0)).alias("n_pairs"))
 
 
 def product_popularity(tx: DataFrame, country: str = ALL_COUNTRIES) -> DataFrame:
@@ -170,26 +174,27 @@ def pair_count_by_country(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_product_popularity(tx: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``product_id, popularity_estimate`` from HyperLogLog++ sketches.
+def approx_product_popularity(tx: DataFrame, log2_registers: int = 12) -> DataFrame:
+    """``product_id, popularity_estimate`` from HyperLogLog sketches.
 
-    Each task builds one fixed-size sketch per product (about 3 KB at the
-    default relative error of 2%) and only sketches are shuffled, so memory
-    per product does not grow with its number of buyers. A 10% error bound
-    is five standard errors. Small counts use linear counting, which is
-    exact in practice, so a product with one buyer is estimated as 1.
+    Each task builds one sketch per product and only sketches are shuffled, so
+    memory per product (4 KB at most by default) does not grow with its number
+    of buyers. A sketch lists its first few hundred buyers by 26-bit hashes,
+    which makes small counts all but exact; beyond them the relative standard
+    error is 1.6% by default, so a 10% error bound is six standard errors.
     """
+    sketch = F.hll_sketch_agg(F.col("customer_id").cast("long"), F.lit(log2_registers))
     return (
         filter_purchases(tx)
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("popularity_estimate"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("popularity_estimate"))
     )
 
 
-def approx_top_products(tx: DataFrame, h: int = 10, rsd: float = 0.02) -> DataFrame:
+def approx_top_products(tx: DataFrame, h: int = 10, log2_registers: int = 12) -> DataFrame:
     """The ``h`` products with the largest estimated popularity."""
     order = [F.col("popularity_estimate").desc(), F.col("product_id").desc()]
-    return top_n(approx_product_popularity(tx, rsd), h, order).select(
+    return top_n(approx_product_popularity(tx, log2_registers), h, order).select(
         "rank", "product_id", "popularity_estimate"
     )
 

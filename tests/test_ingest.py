@@ -7,6 +7,7 @@ from oracle import assert_same
 from orbis.plans import ingest_jobs as ij
 from orbis.sources.invoice_text import parse_invoice_lines
 from orbis.sources.point_text import parse_point_lines, with_dimension_check
+from orbis.sources.text_lines import read_text_lines
 
 
 @pytest.mark.parametrize("name", ["read_transactions", "ingest_invoice_text", "read_points", "ingest_point_text"])
@@ -78,3 +79,24 @@ def test_ingest_rerun_loads_each_line_once(spark, sf0001, scratch_dir):
     assert loaded.count() + bad.count() == total
     assert loaded.select("file_name", "line_no").distinct().count() == loaded.count()
     assert bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_text_files_give_the_stored_lines(spark, sf0001, scratch_dir):
+    stored = spark.read.parquet(f"{sf0001}/point_text.parquet").select("file_name", "line_no", "line")
+    want = sorted(stored.collect())
+    files = {}
+    for r in want:
+        files.setdefault(r["file_name"], []).append(r["line"])
+    files["blank.txt"] = ["", "x", "", ""]
+    want = sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines))
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.writelines(line + "\n" for line in lines)
+    # Small splits, so that files are read in several pieces.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = read_text_lines(spark, scratch_dir)
+        assert spark.read.text(scratch_dir).rdd.getNumPartitions() > len(files)
+        assert sorted(map(tuple, got.collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from orbis.operators import popularity as pop
 from orbis.plans import incremental_jobs, popularity_jobs as pj
+from orbis.streaming import popularity_stream as ps
 
 ORACLE_QUERIES = [
     "filter_purchases",
@@ -97,6 +98,46 @@ def test_approximate_counts_within_bounds(spark, sf001):
     assert pop.approx_pair_count(twice).collect()[0]["n_pairs_estimate"] == est
 
 
+def test_small_estimates_are_near_exact_for_every_product(spark):
+    tx = spark.range(20_000 * 9).selectExpr(
+        "cast(id % 20000 as string) AS product_id", "id AS customer_id", "1 AS quantity"
+    )
+    off = pop.approx_product_popularity(tx).where("abs(popularity_estimate - 9) > 0.9")
+    assert off.count() == 0
+
+
+# Made-up invoices: repeats, a return, an unknown buyer and one buyer in two countries.
+INVOICES = [
+    ("a", 1, 2, "Italy"),
+    ("a", 1, 5, "Italy"),
+    ("a", 1, 1, "France"),
+    ("a", 2, 1, "France"),
+    ("a", 3, -1, "France"),
+    ("b", 1, 1, "Italy"),
+    ("b", None, 1, "Italy"),
+    ("c", 4, 0, "Italy"),
+]
+
+
+@pytest.fixture()
+def invoices(spark, scratch_dir):
+    df = spark.createDataFrame(INVOICES, "product_id string, customer_id bigint, quantity int, country string")
+    df.repartition(3).write.parquet(f"{scratch_dir}/invoice_lines.parquet")
+    return scratch_dir
+
+
+def test_small_invoice_table(spark, invoices):
+    rows = {tuple(r) for r in pj.approx_top_products(spark, invoices).collect()}
+    assert rows == {(1, "a", 2.0), (2, "b", 1.0)}
+    assert {tuple(r) for r in pj.popularity_report(spark, invoices).collect()} == {(1, "a", 2, 8, 3), (2, "b", 1, 8, 3)}
+
+
+def test_streams_over_small_invoice_table(spark, invoices):
+    by_country = ps.streaming_popularity_by_country(spark, invoices).collect()
+    assert {tuple(r) for r in by_country} == {("Italy", "a", 1), ("France", "a", 2), ("Italy", "b", 1)}
+    assert [(r["n_rows"], r["n_pairs"]) for r in ps.streaming_pair_count(spark, invoices).collect()] == [(8, 3)]
+
+
 def test_report_counts_and_ranks(spark, sf0001):
     report = pj.popularity_report(spark, sf0001).collect()
     assert [r["rank"] for r in report] == list(range(1, len(report) + 1))
