@@ -25,6 +25,7 @@ TREES = 10
 LEAF = 250
 RECALL = 0.98
 BLOCK = 4096
+HELD_ROWS = 1_000_000
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -179,7 +180,7 @@ def nearest_neighbours(
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        met.mapInArrow(lambda batches: _ranked(batches, k), FOUND)
+        met.mapInArrow(lambda batches: _best_of_task(_ranked(batches, k), k), FOUND)
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(best))
@@ -233,6 +234,43 @@ def _nearest(query_id: np.ndarray, queries: np.ndarray, vec_id: np.ndarray, vect
     )
 
 
+def _best_of_task(found: Iterator[pa.RecordBatch], k: int, held_rows: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
+    """The ``k`` nearest vectors to each query over all leaves of a task.
+
+    A task with so many queries that their best fill half of ``held_rows``
+    sends them on and starts anew; the last ranking joins such parts.
+    """
+    held, rows = [], 0
+    for batch in found:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= held_rows:
+            best = _best(held, k)
+            held, rows = [best], best.num_rows
+            if rows > held_rows // 2:
+                yield best
+                held, rows = [], 0
+    if rows:
+        yield _best(held, k)
+
+
+def _best(found: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """The ``k`` best distinct vectors of each query, equal scores by smaller id."""
+    rows = pa.Table.from_batches(found)
+    query, vec_id, score = (rows[c].to_numpy() for c in ("query_id", "vec_id", "score"))
+    order = np.lexsort((-score, vec_id, query))
+    again = (np.diff(query[order]) == 0) & (np.diff(vec_id[order]) == 0)
+    order = order[np.concatenate([[True], ~again])]
+    order = order[np.lexsort((vec_id[order], -score[order], query[order]))]
+    # A row is among the k best if the row k places before it is another query's.
+    among = np.ones(len(order), bool)
+    among[k:] = query[order][k:] != query[order][:-k]
+    order = order[among]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(query[order]), pa.array(vec_id[order]), pa.array(score[order])], names=["query_id", "vec_id", "score"]
+    )
+
+
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest stored vectors to every fiftieth one."""
     vectors = table(spark, tables_dir, "embeddings")

@@ -4,9 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from orbis.llm.neighbours import nearest_neighbours
+from orbis.llm.neighbours import _best_of_task, nearest_neighbours
 from orbis.llm.preferences import format_preferences
 from orbis.llm.toxicity import train_toxicity
 
@@ -62,6 +63,21 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(table.where("vec_id < 0"), table).count() == 0
 
 
+def test_best_of_task_in_any_portions():
+    # Few distinct scores, so that ties and repeated finds are common.
+    rng = random.Random(4)
+    score = {(q, v): rng.randint(0, 5) / 5 for q in range(9) for v in range(30)}
+    found = rng.choices(sorted(score), k=600)
+    columns = ([q for q, _ in found], [v for _, v in found], [score[f] for f in found])
+    whole = pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), columns)))
+    want = {(q, v) for q in range(9) for v in sorted({v for p, v in found if p == q}, key=lambda v: (-score[q, v], v))[:5]}
+    for held_rows in (10, 100, 10_000):
+        parts = list(_best_of_task((whole.slice(at, 7) for at in range(0, 600, 7)), 5, held_rows))
+        got = {(r["query_id"], r["vec_id"]) for part in parts for r in part.to_pylist()}
+        assert got >= want and (held_rows < 10_000 or got == want)
+    assert list(_best_of_task(iter([whole.slice(0, 0)]), 5)) == []
+
+
 def test_preferences(spark):
     # The turns are made up for the test.
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (2, 0, "user", "same"), (3, 0, "user", None), (3, 0, "user", None)]
