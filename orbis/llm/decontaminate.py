@@ -1,13 +1,10 @@
 """Benchmark passages in documents, found by edit distance.
 
-A random walk over the words of a window copies each word once or twice, as a
-random bit of the word and the step decides (the CGK embedding). Two windows a
-few edits apart soon walk in step again, so edit distance turns into Hamming
-distance, and keys of a few sampled steps collide for near copies. Each
-document is walked from every second word, each benchmark item from every
-word, so an item is met at some shift wherever it starts. Several walks with
-their own bits and samples raise the recall. Every collision is then settled by
-the exact edit distance between the item and the best matching passage.
+An item is cut into one run of words more than edits are allowed in it. A near
+copy within those edits then holds one of the runs unchanged, so looking up the
+runs in a document misses none, whatever the item's length. Every run met is
+settled by the exact edit distance between the item and the best matching
+passage around it.
 """
 
 from __future__ import annotations
@@ -18,7 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from orbis.llm.text import (
-    MIX_1,
     joined_words,
     map_rows,
     shingle_hashes,
@@ -29,56 +25,23 @@ from orbis.llm.text import (
 )
 
 SIMILARITY = 0.8
-WALKS = 6
-STEPS = 14
-SAMPLED = 6
-STRIDE = 2
 ITEMS_A_PASS = 20_000
 MATCHES = "doc_id bigint, item_id bigint, start bigint, end bigint, edits int, similarity double"
 
 
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, seed: int, steps: int = STEPS) -> np.ndarray:
-    """For each start, a key of the words at the sampled steps of walk ``seed``.
-
-    ``hashes`` needs ``steps`` further entries after the last start.
-    """
-    rng = np.random.default_rng([seed, steps])
-    bits = rng.integers(1, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
-    sampled = set(rng.choice(steps, min(steps, SAMPLED), replace=False).tolist())
-    at, key = starts.copy(), np.full(len(starts), seed, np.uint64)
-    for step in range(max(sampled) + 1):
-        word = hashes[at]
-        if step in sampled:
-            key = (key ^ word) * MIX_1
-            key ^= key >> np.uint64(29)
-        at += (word * bits[step] >> np.uint64(63)).astype(np.int64)
-    return key
-
-
 class ItemIndex:
-    """The walk keys of some benchmark items.
-
-    Items under ``STEPS`` words are too short for the walks, and few edits are
-    allowed in them: they are cut into as many runs as allowed edits and one
-    more, one of which must then stand in the document unchanged.
-    """
+    """The runs of some benchmark items, one table for each length of run."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.items = [(i, word_hashes(words(text))) for i, text in items]
         self.words = [set(hashes.tolist()) for _, hashes in self.items]
         self.similarity = similarity
-        walks, runs = [], {}
+        runs: dict[int, list[tuple]] = {}
         for number, (_, hashes) in enumerate(self.items):
-            n = len(hashes)
-            if n >= STEPS:
-                starts = np.arange(n - STEPS + 1)
-                walks += [(walk_keys(hashes, starts, w), number, starts) for w in range(WALKS)]
-            elif n:
-                pieces = self.allowed(n) + 1
-                for part in np.array_split(np.arange(n), pieces):
+            if n := len(hashes):
+                for part in np.array_split(np.arange(n), self.allowed(n) + 1):
                     key = shingle_hashes(hashes[part], len(part))
                     runs.setdefault(len(part), []).append((key, number, part[:1]))
-        self.walks = self._sorted(walks)
         self.runs = {size: self._sorted(found) for size, found in runs.items()}
 
     def allowed(self, n: int) -> int:
@@ -87,8 +50,6 @@ class ItemIndex:
 
     @staticmethod
     def _sorted(found: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if not found:
-            return np.empty(0, np.uint64), np.empty(0, int), np.empty(0, int)
         keys = np.concatenate([k for k, _, _ in found])
         numbers = np.concatenate([np.full(len(k), n) for k, n, _ in found])
         shifts = np.concatenate([s for _, _, s in found])
@@ -108,11 +69,6 @@ class ItemIndex:
     def candidates(self, hashes: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of an item's number and the word where it may start."""
         found: set[tuple[int, int]] = set()
-        if len(self.walks[0]):
-            padded = np.concatenate([hashes, np.zeros(STEPS, np.uint64)])
-            starts = np.arange(0, len(hashes), STRIDE)
-            for walk in range(WALKS):
-                found.update(self._hits(self.walks, walk_keys(padded, starts, walk), starts))
         for size, index in self.runs.items():
             if len(hashes) >= size:
                 keys = shingle_hashes(hashes, size)

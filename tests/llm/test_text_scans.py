@@ -64,6 +64,22 @@ def test_benchmark_passages_with_edits(spark):
     assert find_benchmark(frames[0], frames[1].where("item_id < 0")).count() == 0
 
 
+def test_benchmark_copies_with_all_allowed_edits(spark):
+    # Five copies of an item of each length, each with as many edits as a fifth of its words.
+    items = [(n, prose(n)) for n in range(5, 61)]
+    docs = []
+    for n, text in items:
+        for copy in range(5):
+            words = text.split()
+            for k in range(n // 5):
+                at = RNG.randrange(len(words))
+                words[at : at + RNG.randint(0, 1)] = [f"new{k}"] * RNG.randint(0, 1)
+            docs.append((n * 10 + copy, f"{prose(RNG.randint(0, 50))} {' '.join(words)} {prose(20)}"))
+    frames = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in find_benchmark(*frames).collect()}
+    assert {(doc, doc // 10) for doc, _ in docs} <= found
+
+
 def test_pattern_secrets():
     # Credentials are made up for the test.
     assert find_spans('x API_KEY = "abcd1234" and token=short') == ["assign:2:21"]
