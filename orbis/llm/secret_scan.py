@@ -1,12 +1,14 @@
 """Secrets in text: known patterns, and other strings that look random.
 
 Three patterns give the base spans. Any other long run of key characters is
-tested for randomness: its encoding (hexadecimal, base 32, letters and digits,
-base 64) sets an alphabet, and the run is reported if the alphabet is used too
-evenly for ordinary text and neither the runs test nor the serial correlation
-of its symbols speaks against chance. Each test's null distribution depends on
-the length, so short strings need stronger evidence, and the false discoveries
-among a text's strings are held to a given rate.
+tested for randomness. Its encoding (hexadecimal, base 32, letters and digits
+of one case, base 64) sets an alphabet. Three tests then ask whether it uses the
+alphabet and its kinds of characters as evenly as chance does, whether the kinds
+take turns as often, and whether successive characters are as seldom a pair that
+is common in ordinary text. Their results are added up to the log odds of a
+random string against an ordinary one, with weights for each encoding and
+length, so short strings need clearer results. Each string is judged by its own
+odds, whatever else the text holds.
 """
 
 from __future__ import annotations
@@ -28,75 +30,81 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KEY_LIKE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}")
 BASE_KINDS = ("assign", "access", "hex")
 
-# Per encoding: what a string in it looks like, its symbols in order, and how
-# often two symbols drawn from ordinary text written in it are equal.
+# Letter pairs that are common in English, German, French or Spanish text and in program names.
+PAIRS = frozenset(
+    "ab ac ad ae ai al am an ap ar as at au be bl bo ca ce ch ci cl co ct da de di do dt ea ec ed ee ef "
+    "ei el em en eo ep er es et eu ex fi fo fr ge ha he hh hi hn ho hs ht ic ie if il im in io is it ke "
+    "la le lf li ll lo ly ma me mi mo mp na nc nd ne ng nh ni nl nn no nr ns nt od of oi ol om on op or "
+    "os ot ou pa pe pl po pr py qu ra re ri rn ro rr rs rt sc se sh si so sp ss st ta te th ti to tr ts "
+    "tt tu ty ue ul un ur us ut ux va ve vi wa wh wi yp zu".split()
+)
+# Per encoding: what a string in it looks like, how many letters, digits, capitals
+# beside small letters and other signs it has, and the weights of 1, of the root of
+# the length and of the results of randomness_tests. The weights are a logistic
+# regression of drawn keys against ordinary strings: names, paths and words run
+# together from source code and from texts in four languages, and plain numbers.
 ENCODINGS = (
-    (re.compile(r"[0-9a-fA-F]+"), "0123456789abcdef", 0.2),
-    (re.compile(r"[A-Z2-7]+"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
-    (re.compile(r"[a-z0-9]+"), "abcdefghijklmnopqrstuvwxyz0123456789", 0.065),
-    (
-        re.compile(r".+"),
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-        0.06,
-    ),
+    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), (6, 10, 0, 0), (12.21, 0.31, -1.54, -2.36, 1.52, -0.68)),
+    (re.compile(r"[A-Z2-7]+"), (26, 6, 0, 0), (4.57, 3.21, -0.33, -0.67, 4.55, -5.27)),
+    (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), (26, 10, 0, 0), (3.81, 3.05, -0.33, -0.96, 3.8, -5.15)),
+    (re.compile(r".+"), (26, 10, 26, 2), (3.25, 2.88, -0.01, -2.11, 2.89, -5.08)),
 )
 
 
-def _normal_tail(z: float) -> float:
-    return 0.5 * math.erfc(z / math.sqrt(2))
-
-
-def ordinary_text_p_value(string: str, reject: float = 0.001) -> float:
-    """How likely ordinary text of this length uses its alphabet as evenly as
-    ``string`` does; 1 if the order of the symbols isn't that of chance.
+def randomness_tests(string: str, sizes: tuple[int, ...]) -> list[float]:
+    """How far ``string`` is from a random one, by the root of its length.
 
-    ``reject`` is the level of the runs and serial-correlation tests.
+    ``sizes`` has the number of letters, digits, capitals beside small letters
+    and other signs in the alphabet. Returns the chi-squared values of the
+    characters and of their kinds, the surplus of changes between kinds, and
+    the number of successive characters that are a common pair, equal or
+    neighbours in the alphabet.
     """
-    string = string.rstrip("=").replace("-", "+").replace("_", "/")
-    alphabet, coincidence = next((a, c) for p, a, c in ENCODINGS if p.fullmatch(string))
-    if len(alphabet) == 16:
+    if not sizes[2]:
         string = string.lower()
-    n, k = len(string), len(alphabet)
-    x = np.array([alphabet.index(c) for c in string], float)
-    counts = np.bincount(x.astype(int), minlength=k)
-    uniformity = k / n * float(counts @ counts) - n
-
-    above = x >= k / 2
-    n_1, n_0 = int(above.sum()), int((~above).sum())
-    if not n_1 or not n_0:
-        return 1.0
-    mean = 2 * n_1 * n_0 / n + 1
-    spread = math.sqrt(max((mean - 1) * (mean - 2) / (n - 1), 1e-9))
-    runs = 1 + int((above[1:] != above[:-1]).sum())
-    centred = x - x.mean()
-    serial = float(centred[1:] @ centred[:-1] / (centred @ centred)) * math.sqrt(n)
-    if min(2 * _normal_tail(abs(runs - mean) / spread), 2 * _normal_tail(abs(serial))) < reject:
-        return 1.0
-
-    # Ordinary text gives a noncentral chi-squared value, here by its normal limit.
-    shift = n * (k * coincidence - 1)
-    return _normal_tail((k - 1 + shift - uniformity) / math.sqrt(2 * (k - 1 + 2 * shift)))
-
-
-def find_spans(text: str | None, false_discovery: float = 0.001) -> list[str]:
+    n, k, root = len(string), sum(sizes), math.sqrt(len(string))
+    codes = np.frombuffer(string.encode("ascii"), np.uint8).astype(int)
+    counts = np.bincount(codes, minlength=128)
+    kind = np.full(128, 3)
+    kind[97:123], kind[48:58], kind[65:91] = 0, 1, 2
+    kinds = kind[codes]
+    shares = np.array(sizes) / k
+    expected = n * shares[shares > 0]
+    uneven = k / n * float(counts @ counts) - n
+    uneven_kinds = float(((np.bincount(kinds, minlength=4)[shares > 0] - expected) ** 2 / expected).sum())
+    changes = int((kinds[1:] != kinds[:-1]).sum()) - (n - 1) * (1 - float(shares @ shares))
+    near = np.abs(np.diff(codes)) <= 1
+    low = string.lower()
+    usual = sum(by or low[i : i + 2] in PAIRS for i, by in enumerate(near.tolist()))
+    return [min(uneven / root, 60.0), min(uneven_kinds / root, 20.0), changes / root, usual / root]
+
+
+def random_log_odds(string: str) -> float:
+    """Log odds that ``string`` is random, if as many strings are random as ordinary."""
+    string = string.rstrip("=")
+    sizes, weights = next((s, w) for p, s, w in ENCODINGS if p.fullmatch(string))
+    return float(np.dot(weights, [1, math.sqrt(len(string)), *randomness_tests(string, sizes)]))
+
+
+def find_spans(text: str | None, false_discovery: float = 0.02) -> list[str]:
     """All spans of ``text`` as ``kind:start:end`` in code points, end exclusive.
 
     Sorted by start, then kind: ``assign``, ``access``, ``hex``, ``random``.
-    Random-looking strings inside another span are left to that span. A null or
-    empty text has none.
+    Random-looking strings inside another span are left to that span, and are
+    reported if the chance that they are ordinary is at most ``false_discovery``.
+    A null or empty text has none.
     """
     text = text or ""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    others = [
-        (ordinary_text_p_value(m[0]), m.start(), m.end())
+    base = found.copy()
+    least = math.log((1 - false_discovery) / false_discovery)
+    found += [
+        (m.start(), 3, m.end())
         for m in KEY_LIKE.finditer(text)
-        if not any(start < m.end() and m.start() < end for start, _, end in found)
+        if not any(start < m.end() and m.start() < end for start, _, end in base) and random_log_odds(m[0]) >= least
     ]
-    others.sort()
-    within = [i for i, (p, _, _) in enumerate(others, 1) if p <= false_discovery * i / len(others)]
-    found += [(start, 3, end) for _, start, end in others[: max(within, default=0)]]
     kinds = (*BASE_KINDS, "random")
     return [f"{kinds[kind]}:{start}:{end}" for start, kind, end in sorted(found)]
 

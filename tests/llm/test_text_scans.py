@@ -98,6 +98,37 @@ def test_random_strings_stand_out_from_words():
     assert sum(bool(find_spans(n)) for n in names) <= 4
 
 
+@pytest.mark.parametrize("others", [0, 100])
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        "0123456789abcdef",
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+        string.ascii_lowercase + string.digits,
+        string.ascii_uppercase + string.digits,
+        string.ascii_letters + string.digits,
+        string.ascii_letters + string.digits + "+/",
+    ],
+)
+def test_random_keys_of_common_lengths(alphabet, others):
+    # Keys are made up for the test; each stands alone or after many ordinary names.
+    names = "".join(f"read_customer_orders_from_table_{i} " for i in range(others))
+    for size in (20, 24, 32, 40):
+        keys = ["".join(RNG.choices(alphabet, k=size)) for _ in range(100)]
+        spans = [find_spans(f"{names}{key} there") for key in keys]
+        at = f":{len(names)}:{len(names) + size}"
+        assert sum(len(found) == 1 and found[0].endswith(at) for found in spans) >= 80
+
+
+def test_ordinary_names_are_no_secrets():
+    names = (
+        "getUserNameFromDatabase /usr/local/share/applications/default read-the-docs-2024-01-15-draft "
+        "INTERNATIONALIZATION2024 donaudampfschifffahrtsgesellschaft 12345678901234567890 ABCDEFGHIJKLMNOPQRSTUVWXYZ "
+        "org/apache/spark/sql/catalyst/expressions 20240115093512000017 ======================== --------------------------"
+    )
+    assert find_spans(names) == []
+
+
 def test_secrets_keep_every_row(spark):
     docs = spark.createDataFrame([(1, None), (1, ""), (None, "token=abcdefgh")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.spans) for r in scan_secrets(docs).collect()) == [(0, ["assign:0:14"]), (1, []), (1, [])]
