@@ -284,8 +284,10 @@ def column_function(spark: SparkSession, function: Callable, returns: str) -> Ca
     return apply
 
 
-def joined_words(rows: Iterable[tuple], size: int = 1_000_000) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
-    """Rows of ``(doc_id, text)`` in groups of about ``size`` characters.
+def joined_words(
+    rows: Iterable[tuple], size: int = 1_000_000, split: Callable[[str | None], list[bytes]] = words
+) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
+    """Rows of ``(doc_id, text)`` in groups of about ``size`` characters, cut into words by ``split``.
 
     Yields each group's rows, the word hashes of its texts end to end, and
     where each text starts in them, with the total as last entry. Array work
@@ -293,7 +295,7 @@ def joined_words(rows: Iterable[tuple], size: int = 1_000_000) -> Iterator[tuple
     """
 
     def joined(group: list[tuple]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-        hashes = [word_hashes(words(text)) for _, text in group]
+        hashes = [word_hashes(split(text)) for _, text in group]
         return group, np.concatenate(hashes), np.cumsum([0, *map(len, hashes)])
 
     group, held = [], 0

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import textwrap
 
 import numpy as np
 import pytest
@@ -32,6 +33,29 @@ def test_licences_are_found_where_they_stand(spark):
     assert all(r.containment == 1 for r in found)
 
 
+def test_licences_in_comments_and_like_licences(spark):
+    def commented(text, mark):
+        return "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 70))
+
+    rows, want = [], []
+    for name, texts in NOTICES.items():
+        for mark in ("#", "//", " *", ";;"):
+            rows.append((len(rows), f"{prose(20)}\n{commented(max(texts, key=len), mark)}\n{prose(20)}"))
+            want.append(name)
+    like = {
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License",
+        "BSD-2-Clause": NOTICES["BSD-3-Clause"][0].replace(
+            NOTICES["BSD-3-Clause"][0].split(" 3. ")[1].split("permission. ")[0] + "permission. ", ""
+        ),
+    }
+    for name, text in like.items():
+        rows.append((len(rows), text))
+        want.append(name)
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(want))
+
+
 def edits(a, b):
     cost = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
