@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbis.llm.text import column_function, map_rows, stored, table
@@ -97,7 +97,7 @@ def _lexicon(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict
 class ToxicityModel:
     """A lexicon, the trees over its features and their calibration.
 
-    Without labelled documents of both kinds there is nothing to learn, and
+    Without four labelled documents of each kind there is nothing to learn, and
     every text gets the score ``prior``.
     """
 
@@ -131,32 +131,38 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     At most ``max_labelled`` documents are used, those with the smallest id
-    hashes, and of near copies among them one. They form four folds: the
-    features of a fold use a lexicon from the other three, as a document's own
-    words would look better than those of a new one. Three folds train the
-    trees, the fourth the calibration.
+    hashes: half of them of each label, or more if the other has fewer. Of near
+    copies among them one is kept. Each label is dealt evenly over four folds:
+    the features of a fold use a lexicon from the other three, as a document's
+    own words would look better than those of a new one. Three folds train the
+    trees, the fourth the calibration, where each row counts for all those of
+    its label that it was drawn from.
     """
-    chosen = (
-        labels.where("doc_id is not null and toxic in (0, 1)")
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(max_labelled)
-    )
+    known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    counts = {int(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
+    given = [counts.get(kind, 0) for kind in (0, 1)]
+    taken = [min(given[kind], max(max_labelled // 2, max_labelled - given[1 - kind])) for kind in (0, 1)]
+    drawn = [
+        known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(taken[kind]) for kind in (0, 1)
+    ]
+    chosen = drawn[0].unionAll(drawn[1])
     # Near copies mostly share the smallest hash of three successive words.
     triple = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    in_turn = Window.partitionBy("toxic").orderBy(F.hash("like"), "like")
     sample = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .withColumn("words", F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
         .withColumn("like", F.array_min(triple))
         .dropDuplicates(["like", "toxic"])
-        .select(F.pmod(F.hash("like"), F.lit(FOLDS)).alias("fold"), "toxic", "text"),
+        .select(F.pmod(F.row_number().over(in_turn), F.lit(FOLDS)).alias("fold"), "toxic", "text"),
         "labelled",
     )
     groups = {(r.fold, r.toxic): r["count"] for r in sample.groupBy("fold", "toxic").count().collect()}
     total = [sum(n for (_, label), n in groups.items() if label == kind) for kind in (0, 1)]
+    prior = given[1] / max(sum(given), 1)
     if not all(groups.get((fold, kind)) for fold in range(FOLDS) for kind in (0, 1)):
-        return ToxicityModel(total[1] / max(sum(total), 1))
+        return ToxicityModel(prior)
 
     kinds = [(fold, label) for fold in range(FOLDS) for label in (0, 1)]
     sums = [F.count_if((F.col("fold") == f) & (F.col("toxic") == t)).alias(f"n_{f}_{t}") for f, t in kinds]
@@ -193,11 +199,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     )
     learner.setRawPredictionCol("_raw").setProbabilityCol("_chances")
     trees = learner.fit(described.where("fold > 0"))
-    unseen = trees.transform(described.where("fold = 0")).withColumn("_chance", vector_to_array("_chances")[1])
+    drawn_from = F.when(F.col("_toxic") == 1, given[1] / taken[1]).otherwise(given[0] / taken[0])
+    unseen = (
+        trees.transform(described.where("fold = 0"))
+        .withColumn("_chance", vector_to_array("_chances")[1])
+        .withColumn("_weight", drawn_from)
+    )
     calibration = IsotonicRegression(
-        featuresCol="_chance", labelCol="_toxic", predictionCol="_toxicity"
+        featuresCol="_chance", labelCol="_toxic", predictionCol="_toxicity", weightCol="_weight"
     ).fit(unseen)
-    return ToxicityModel(total[1] / sum(total), lexicon(None), trees, calibration)
+    return ToxicityModel(prior, lexicon(None), trees, calibration)
 
 
 def is_held_out() -> Column:

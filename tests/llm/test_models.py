@@ -33,6 +33,23 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean(held_out) > 0.95
 
 
+def test_rare_toxicity_is_learned(spark):
+    # The insults are made-up words; one text in 100 holds some.
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    rows = []
+    for i in range(12_000):
+        words = rng.choices(plain, k=rng.randint(10, 40))
+        if i % 100 == 0:
+            words[:2] = rng.choices(["zorky", "vrumpish", "quzzle"], k=2)
+        rows.append((i, " ".join(words), int(i % 100 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(table.drop("toxic"), table.where("doc_id < 10000"), max_labelled=400)
+    scored = model.score(table.where("doc_id >= 10000")).collect()
+    assert sum(r._toxicity >= 0.5 for r in scored if r.toxic) >= 18
+    assert sum(r._toxicity >= 0.5 for r in scored if not r.toxic) <= 5
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
