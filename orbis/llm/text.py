@@ -312,3 +312,21 @@ def joined_words(
 def word_spans(text: str) -> list[tuple[int, int]]:
     """Where the words of :func:`words` stand in ``text``, in code points."""
     return [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+
+
+BITMAP_BUCKET = 1 << 15  # bits in one value of bitmap_construct_agg
+
+
+def slot_bitmap(df: DataFrame, slot: str, bits: int) -> bytes:
+    """``bits`` / 8 bytes with a bit set for each value of ``slot``, 0 to ``bits`` - 1.
+
+    The size is fixed, whatever the number of rows, so it may be broadcast. Bit
+    ``s`` is bit ``s % 8`` of byte ``s // 8``.
+    """
+    buckets = df.groupBy(F.expr(f"{slot} div {BITMAP_BUCKET}").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.col(slot) % BITMAP_BUCKET).alias("bitmap")
+    )
+    out, size = bytearray(bits // 8), BITMAP_BUCKET // 8
+    for bucket, bitmap in buckets.toLocalIterator():
+        out[bucket * size : (bucket + 1) * size] = bitmap[: bits // 8]
+    return bytes(out)
