@@ -2,124 +2,135 @@
 
 Only terms in enough documents of a language count. They are found by iceberg
 prefix refinement: a first level counts the documents of short byte prefixes,
-and each further level extends only prefixes that are in enough documents to
-twice their length. A term is counted whole at the level that reaches its
-length, so the many rare and junk terms of a corpus are never counted at all.
+and each further level extends only prefixes that are in enough documents. A
+term is complete at the first level that is longer than it, so most rare and
+junk terms of a corpus are dropped with a prefix and never counted whole.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from zlib import crc32
 
 import numpy as np
-import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbis.llm.text import map_rows, slot_bitmap, stored, table
 
-TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
+# Letters and bytes beyond ASCII stand in terms, A-Z in lower case; all else parts them.
+TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 SCALE = 10**9
-FILTER_BITS = 1 << 26  # of the bitmap of surviving prefixes, 8 MB
+FILTER_BITS = 1 << 26  # of the bitmaps of frequent prefixes and terms, 8 MB
 BLOCK_TERMS = 2048
-COUNTS = "lang string, source string, term binary, slot int, n_docs bigint, n bigint"
 FINDINGS = "lang string, source string, part string, item string, value bigint"
 
 
-def slot(lang: str, prefix: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(lang.encode() + b"\0" + prefix) % FILTER_BITS
+class Frequent(dict):
+    """Whether a prefix of a language may be frequent, by its place in a bitmap."""
 
+    def __init__(self, lang: str, bitmap: bytes):
+        self.start, self.bitmap = crc32(lang.encode() + b"\0"), bitmap
 
-def count_level(
-    rows: Iterator[tuple], settled: int, length: int, bitmap: bytes, max_held: int = 400_000
+    def __missing__(self, prefix: bytes) -> int:
+        at = crc32(prefix, self.start) % FILTER_BITS
+        found = self[prefix] = self.bitmap[at >> 3] >> (at & 7) & 1
+        return found
+
+
+def slot(prefix: str) -> Column:
+    """The place of ``prefix`` and its ``lang`` in a bitmap, as in :class:`Frequent`."""
+    return F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), F.col(prefix))) % FILTER_BITS
+
+
+def released(counts: dict[tuple, Counter]) -> Iterator[tuple]:
+    """All counts as rows, after which ``counts`` is empty."""
+    for group, found in counts.items():
+        for term, n in found.items():
+            yield *group, term, n
+    counts.clear()
+
+
+def count_prefixes(
+    rows: Iterator[tuple], settled: int, length: int, bitmap: bytes, max_held: int = 1_000_000
 ) -> Iterator[tuple]:
-    """Documents and occurrences, per task, of one level's terms and prefixes.
+    """Documents of each prefix of ``length`` bytes, and of each shorter term, in one task.
 
-    Terms of up to ``settled`` bytes are done, and so are those whose prefix of
-    that length is not in ``bitmap``. Of the others, terms of up to ``length``
-    bytes are counted by source. The longer ones give their prefixes of
-    ``length`` bytes, with a ``slot`` in the next bitmap and without a source.
+    Only terms of at least ``settled`` bytes are looked at whose prefix of that
+    length is in ``bitmap``; shorter ones were complete before.
     """
-    alive: dict[tuple, bool] = {}
-    whole: dict[tuple, list] = defaultdict(dict)
-    prefixes: dict[str, Counter] = defaultdict(Counter)
-    held = 0
-
-    def release() -> Iterator[tuple]:
-        for (lang, source), terms in whole.items():
-            for term, (n_docs, n) in terms.items():
-                yield lang, source, term, None, n_docs, n
-        for lang, found in prefixes.items():
-            for prefix, n_docs in found.items():
-                yield lang, None, prefix, slot(lang, prefix), n_docs, 0
-        whole.clear()
-        prefixes.clear()
-
+    counts: dict[tuple, Counter] = defaultdict(Counter)
+    frequent: dict[str, Frequent] = {}
+    for lang, text in rows:
+        terms = set(text.translate(TERM_BYTES).split())
+        if settled:
+            known = frequent.get(lang)
+            if known is None or len(known) > max_held:
+                known = frequent[lang] = Frequent(lang, bitmap)
+            found = {t[:length] for t in terms if len(t) >= settled and known[t[:settled]]}
+        else:
+            found = {t[:length] for t in terms}
+        counts[(lang,)].update(found)
+        if sum(map(len, counts.values())) > max_held:
+            yield from released(counts)
+    yield from released(counts)
+
+
+def count_occurrences(rows: Iterator[tuple], bitmap: bytes, max_held: int = 1_000_000) -> Iterator[tuple]:
+    """Occurrences by source of each term in ``bitmap``, in one task."""
+    counts: dict[tuple, Counter] = defaultdict(Counter)
+    frequent: dict[str, Frequent] = {}
     for lang, source, text in rows:
-        terms, longer = whole[lang, source], set()
-        for term, n in Counter(TERM.findall(text.lower())).items():
-            size = len(term)
-            if size <= settled:
-                continue
-            if settled:
-                key = lang, term[:settled]
-                survives = alive.get(key)
-                if survives is None:
-                    at = slot(*key)
-                    survives = alive[key] = bool(bitmap[at >> 3] >> (at & 7) & 1)
-                if not survives:
-                    continue
-            if size > length:
-                longer.add(term[:length])
-            elif known := terms.get(term):
-                known[0] += 1
-                known[1] += n
-            else:
-                terms[term] = [1, n]
-                held += 1
-        prefixes[lang].update(longer)
-        held += len(longer)
-        if held > max_held:
-            yield from release()
-            held = 0
-        if len(alive) > max_held:
-            alive.clear()
-    yield from release()
+        known = frequent.get(lang)
+        if known is None or len(known) > max_held:
+            known = frequent[lang] = Frequent(lang, bitmap)
+        counts[lang, source].update([t for t in text.translate(TERM_BYTES).split() if known[t]])
+        if sum(map(len, counts.values())) > max_held:
+            yield from released(counts)
+    yield from released(counts)
 
 
 def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = 4) -> DataFrame:
-    """``lang``, ``term`` and ``counts`` (occurrences by source) of each term in ``min_docs`` documents of its language.
+    """``lang`` and ``term`` (binary) of the terms in at least ``min_docs`` documents of their language.
 
-    ``docs`` has ``lang``, ``source`` and ``text`` (binary), without nulls. The
-    texts are read once per level, and levels double in length, so that four to
-    five cover ordinary words.
+    The texts are read once per level, and levels double in length, so that
+    three to five cover ordinary words.
     """
     context = docs.sparkSession.sparkContext
     levels, settled, length, bitmap = [], 0, first_length, context.broadcast(b"")
     while True:
 
         def count(rows: Iterator[tuple], settled: int = settled, length: int = length, bitmap=bitmap) -> Iterator[tuple]:
-            return count_level(rows, settled, length, bitmap.value)
-
-        counted = map_rows(docs.select("lang", "source", "text"), count, COUNTS, out_batch=8192)
-        level = stored(
-            counted.groupBy("lang", "source", "term", "slot").agg(F.sum("n_docs").alias("n_docs"), F.sum("n").alias("n")),
-            "term-counts",
-        )
-        levels.append(level.where("slot is null"))
-        survivors = level.where(f"slot is not null and n_docs >= {min_docs}")
-        if survivors.isEmpty():
-            break
-        bitmap = context.broadcast(slot_bitmap(survivors, "slot", FILTER_BITS))
+            return count_prefixes(rows, settled, length, bitmap.value)
+
+        counted = map_rows(docs.select("lang", "text"), count, "lang string, term binary, n bigint", out_batch=8192)
+        counted = counted.groupBy("lang", "term").agg(F.sum("n").alias("n_docs"))
+        level = stored(counted.where(F.col("n_docs") >= min_docs).select("lang", "term"), "frequent-prefixes")
+        levels.append(level.where(F.length("term") < length))
+        prefixes = level.where(F.length("term") == length)
+        if prefixes.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        bitmap = context.broadcast(slot_bitmap(prefixes.withColumn("slot", slot("term")), "slot", FILTER_BITS))
         settled, length = length, 2 * length
-    by_source = reduce(DataFrame.unionByName, levels)
-    terms = by_source.groupBy("lang", "term").agg(
-        F.sum("n_docs").alias("n_docs"), F.collect_list(F.struct("source", "n")).alias("counts")
+
+
+def frequent_counts(docs: DataFrame, min_docs: int) -> DataFrame:
+    """The frequent terms with their ``counts``, an array of ``source`` and ``n`` (occurrences)."""
+    terms = frequent_terms(docs, min_docs)
+    bitmap = slot_bitmap(terms.withColumn("slot", slot("term")), "slot", FILTER_BITS)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    counted = map_rows(
+        docs.select("lang", "source", "text"),
+        lambda rows: count_occurrences(rows, shared.value),
+        "lang string, source string, term binary, n bigint",
+        out_batch=8192,
     )
-    return stored(terms.where(F.col("n_docs") >= min_docs).select("lang", "term", "counts"), "frequent-terms")
+    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    by_term = by_source.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
+    # Terms that only share a place in the bitmap with a frequent one go here.
+    return stored(by_term.join(terms, ["lang", "term"], "left_semi"), "frequent-terms")
 
 
 def smoothed(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -205,7 +216,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     """
     text = {c: F.coalesce(F.col(c), F.lit("")) for c in ("lang", "source", "text")}
     docs = docs.select(text["lang"].alias("lang"), text["source"].alias("source"), text["text"].cast("binary").alias("text"))
-    terms = frequent_terms(docs, min_docs)
+    terms = frequent_counts(docs, min_docs)
     counts = terms.select("lang", F.explode("counts").alias("c")).groupBy("lang", F.col("c.source").alias("source"))
     groups = (
         docs.select("lang", "source").distinct()

@@ -66,17 +66,16 @@ def test_equals_brute_force(spark, monkeypatch, first_length):
 
 
 def test_released_counts_and_a_full_bitmap_change_nothing():
-    rows = [("en", "s", b"abcdef abcxyz Abcdef q"), ("en", "t", b"abcdef q q")] * 3
-    once, often = (list(sd.count_level(iter(rows), 3, 6, b"\xff" * (sd.FILTER_BITS // 8), held)) for held in (99, 1))
-
-    def summed(counted):
+    texts, full = [b"abcdef abcxyz-Abcdef ab", b"abcd abcdefg q"] * 3, b"\xff" * (sd.FILTER_BITS // 8)
+    for max_held in (1, 99):
         sums = Counter()
-        for lang, source, term, slot, n_docs, n in counted:
-            sums[lang, source, term, slot] += np.array([n_docs, n], object)[0] * 1000 + n
-        return sums
-
-    assert summed(once) == summed(often) and len(often) > len(once)
-    assert summed(once) == {("en", "s", b"abcdef", None): 3006, ("en", "s", b"abcxyz", None): 3003, ("en", "t", b"abcdef", None): 3003}
+        for _, term, n in sd.count_prefixes((("en", t) for t in texts), 3, 6, full, max_held):
+            sums[term] += n
+        assert sums == {b"abcdef": 6, b"abcxyz": 3, b"abcd": 3}
+        sums = Counter()
+        for _, source, term, n in sd.count_occurrences((("en", "s", t) for t in texts), full, max_held):
+            sums[source, term] += n
+        assert sums["s", b"abcdef"] == 6 and sums["s", b"q"] == 3
 
 
 def test_shares_are_exact_for_large_counts():
