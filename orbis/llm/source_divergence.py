@@ -10,7 +10,7 @@ junk terms of a corpus are dropped with a prefix and never counted whole.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from zlib import crc32
 
@@ -45,14 +45,23 @@ def slot(prefix: str) -> Column:
     return F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), F.col(prefix))) % FILTER_BITS
 
 
-def released(counts: dict[tuple, Counter]) -> Iterator[tuple]:
-    """All counts as rows, after which ``counts`` is empty."""
+def released(counts: dict[tuple, Counter], size: int = 4096) -> Iterator[tuple]:
+    """All counts in lists of up to ``size`` terms and numbers, after which ``counts`` is empty."""
     for group, found in counts.items():
-        for term, n in found.items():
-            yield *group, term, n
+        terms, numbers = list(found), list(found.values())
+        for at in range(0, len(terms), size):
+            yield *group, terms[at : at + size], numbers[at : at + size]
     counts.clear()
 
 
+def term_counts(docs: DataFrame, count: Callable[[Iterator[tuple]], Iterator[tuple]], groups: list[str]) -> DataFrame:
+    """The sums over all tasks of what ``count`` finds in ``groups`` and ``text``: ``groups``, ``term`` and ``n``."""
+    schema = "".join(f"{g} string, " for g in groups) + "terms array<binary>, numbers array<bigint>"
+    lists = map_rows(docs.select(*groups, "text"), count, schema, out_batch=64)
+    found = lists.select(*groups, F.inline(F.arrays_zip("terms", "numbers")).alias("term", "n"))
+    return found.groupBy(*groups, "term").agg(F.sum("n").alias("n"))
+
+
 def count_prefixes(
     rows: Iterator[tuple], settled: int, length: int, bitmap: bytes, max_held: int = 1_000_000
 ) -> Iterator[tuple]:
@@ -92,11 +101,11 @@ def count_occurrences(rows: Iterator[tuple], bitmap: bytes, max_held: int = 1_00
     yield from released(counts)
 
 
-def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = 4) -> DataFrame:
+def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = 6) -> DataFrame:
     """``lang`` and ``term`` (binary) of the terms in at least ``min_docs`` documents of their language.
 
     The texts are read once per level, and levels double in length, so that
-    three to five cover ordinary words.
+    three or four cover ordinary words.
     """
     context = docs.sparkSession.sparkContext
     levels, settled, length, bitmap = [], 0, first_length, context.broadcast(b"")
@@ -105,9 +114,8 @@ def frequent_terms(docs: DataFrame, min_docs: int, first_length: int = 4) -> Dat
         def count(rows: Iterator[tuple], settled: int = settled, length: int = length, bitmap=bitmap) -> Iterator[tuple]:
             return count_prefixes(rows, settled, length, bitmap.value)
 
-        counted = map_rows(docs.select("lang", "text"), count, "lang string, term binary, n bigint", out_batch=8192)
-        counted = counted.groupBy("lang", "term").agg(F.sum("n").alias("n_docs"))
-        level = stored(counted.where(F.col("n_docs") >= min_docs).select("lang", "term"), "frequent-prefixes")
+        counted = term_counts(docs, count, ["lang"])
+        level = stored(counted.where(F.col("n") >= min_docs).select("lang", "term"), "frequent-prefixes")
         levels.append(level.where(F.length("term") < length))
         prefixes = level.where(F.length("term") == length)
         if prefixes.isEmpty():
@@ -121,13 +129,7 @@ def frequent_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     terms = frequent_terms(docs, min_docs)
     bitmap = slot_bitmap(terms.withColumn("slot", slot("term")), "slot", FILTER_BITS)
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-    counted = map_rows(
-        docs.select("lang", "source", "text"),
-        lambda rows: count_occurrences(rows, shared.value),
-        "lang string, source string, term binary, n bigint",
-        out_batch=8192,
-    )
-    by_source = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    by_source = term_counts(docs, lambda rows: count_occurrences(rows, shared.value), ["lang", "source"])
     by_term = by_source.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
     # Terms that only share a place in the bitmap with a frequent one go here.
     return stored(by_term.join(terms, ["lang", "term"], "left_semi"), "frequent-terms")

@@ -55,7 +55,7 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("first_length", [1, 4])
+@pytest.mark.parametrize("first_length", [1, 6])
 def test_equals_brute_force(spark, monkeypatch, first_length):
     monkeypatch.setattr(sd, "BLOCK_TERMS", 7)
     frequent = sd.frequent_terms
@@ -69,13 +69,13 @@ def test_released_counts_and_a_full_bitmap_change_nothing():
     texts, full = [b"abcdef abcxyz-Abcdef ab", b"abcd abcdefg q"] * 3, b"\xff" * (sd.FILTER_BITS // 8)
     for max_held in (1, 99):
         sums = Counter()
-        for _, term, n in sd.count_prefixes((("en", t) for t in texts), 3, 6, full, max_held):
-            sums[term] += n
+        for _, terms, numbers in sd.count_prefixes((("en", t) for t in texts), 3, 6, full, max_held):
+            sums.update(dict(zip(terms, numbers, strict=True)))
         assert sums == {b"abcdef": 6, b"abcxyz": 3, b"abcd": 3}
         sums = Counter()
-        for _, source, term, n in sd.count_occurrences((("en", "s", t) for t in texts), full, max_held):
-            sums[source, term] += n
-        assert sums["s", b"abcdef"] == 6 and sums["s", b"q"] == 3
+        for *_, terms, numbers in sd.count_occurrences((("en", "s", t) for t in texts), full, max_held):
+            sums.update(dict(zip(terms, numbers, strict=True)))
+        assert sums[b"abcdef"] == 6 and sums[b"q"] == 3
 
 
 def test_shares_are_exact_for_large_counts():
