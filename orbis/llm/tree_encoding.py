@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -20,13 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.llm.text import column_function, map_rows, stored, table, tokenizer_file
+from orbis.llm.text import column_function, encoder, map_rows, stored, table, tokenizer_file
 
 LEAF_CHARS = 2048
 PART_CHARS = 1 << 18
-# A split of text into words looks at most two characters ahead, so a word that
-# ends three characters before a cut is not affected by it.
-LOOKAHEAD = 3
+NEAR = 64  # tokens on each side of a join that are encoded again at once
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -40,20 +37,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@dataclass(frozen=True)
-class Tokens:
-    """Token ids of a part of a text, and which of them begin a word of its split."""
-
-    ids: np.ndarray
-    starts: np.ndarray
-
-    def __getitem__(self, span: slice) -> Tokens:
-        return Tokens(self.ids[span], self.starts[span])
-
-    def __add__(self, other: Tokens) -> Tokens:
-        return Tokens(np.concatenate([self.ids, other.ids]), np.concatenate([self.starts, other.starts]))
-
-
 class TreeEncoder:
     """Encodes as the ``tokenizers`` library does with the file at ``path``, without truncation and padding.
 
@@ -67,8 +50,7 @@ class TreeEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.leaves = encoder(path)
         self.leaf_chars = leaf_chars
         added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.added = set(added)
@@ -80,12 +62,15 @@ class TreeEncoder:
         self.bytes = [
             name.encode() if i in added else bytes(map(alphabet.__getitem__, name)) for i, name in enumerate(self.names)
         ]
-
-    def decode_bytes(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
+        # A space with another character behind it in one token always begins a word, whatever stands before.
+        second = [b[1:].decode("utf-8", "ignore")[:1] if b[:1] == b" " else "" for b in self.bytes]
+        self.begins = np.array([c != "" and not c.isspace() for c in second])
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.decode_bytes(ids).decode("utf-8", "replace")
+        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.leaves.encode(text), self.leaves.dtype)
 
     def cut(self, text: str, at: int) -> int:
         """``at``, or the end of the added token whose text stands across it."""
@@ -107,43 +92,67 @@ class TreeEncoder:
                 waiting += part[middle:], part[:middle]
         return done
 
-    def _encode(self, texts: list[str]) -> list[Tokens]:
-        out = []
-        for found in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            words = np.array([-1, *(-2 - i if w is None else w for i, w in enumerate(found.word_ids))])
-            out.append(Tokens(np.array(found.ids, np.int32), words[1:] != words[:-1]))
-        return out
-
-    def encode_all(self, texts: list[str]) -> list[Tokens]:
-        """The tokens of each text. The parts of all texts are encoded together."""
-        parts = [self.parts(t, self.leaf_chars) for t in texts]
-        found = iter(self._encode([p for own in parts for p in own]))
-        return [self.concatenate([next(found) for _ in own]) for own in parts]
-
-    def concatenate(self, parts: list[Tokens]) -> Tokens:
-        """Join the tokens of successive parts of a text, neighbours first."""
+    def encode_long(self, text: str) -> np.ndarray:
+        """The token ids of ``text``."""
+        return self.concatenate([self.encode(part) for part in self.parts(text, self.leaf_chars)])
+
+    def concatenate(self, parts: list[np.ndarray]) -> np.ndarray:
+        """Join the ids of successive parts of a text, neighbours first."""
         while len(parts) > 1:
             pairs = [self.join(a, b) for a, b in zip(parts[::2], parts[1::2], strict=False)]
             parts = pairs + parts[len(pairs) * 2 :]
         return parts[0]
 
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The tokens of the text of ``left`` followed by that of ``right``."""
-        if not len(left.ids) or not len(right.ids) or left.ids[-1] in self.added or right.ids[0] in self.added:
-            return left + right
-        last_word = last_start(left.starts)
-        first_word = next_start(right.starts, 1)
-        before = self.decode(left.ids[last_word:][-LOOKAHEAD * 4 :])[-LOOKAHEAD:]
-        after = self.decode(right.ids[:first_word][: LOOKAHEAD * 4])[:LOOKAHEAD]
-        if len(before) == len(after) == LOOKAHEAD and len(self._words(before + after)) == 1:
-            return self._join_word(left, right, last_word, first_word)
-        return self._join_words(left, right)
-
-    def _words(self, text: str) -> list:
-        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ids of the text of ``left`` followed by that of ``right``.
 
-    def _join_word(self, left: Tokens, right: Tokens, last_word: int, first_word: int) -> Tokens:
-        """Join within a word that the cut went through.
+        The window reaches from the last word of ``left`` that begins with a
+        space to the first such word of ``right``. Both sides agree there, as
+        such a word begins in the same place in any text.
+        """
+        if not len(left) or not len(right) or left[-1] in self.added or right[0] in self.added:
+            return np.concatenate([left, right])
+        near_left, near_right = self.begins[left[-NEAR:]], self.begins[right[:NEAR]]
+        if near_left.any() and near_right.any():
+            i, j = len(left) - 1 - int(near_left[::-1].argmax()), int(near_right.argmax())
+            window = self.encode(self.decode(np.concatenate([left[i:], right[:j]])))
+            return np.concatenate([left[:i], window, right[j:]])
+        return self._join_unsplit(left, right)
+
+    def _join_unsplit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Join where no word begins with a space nearby.
+
+        The text between the nearest such words is split again, which gives the
+        word that the cut went through.
+        """
+        places = np.flatnonzero(self.begins[left])
+        i = int(places[-1]) if len(places) else 0
+        places = np.flatnonzero(self.begins[right])
+        j = int(places[0]) if len(places) else len(right)
+        before, after = self.decode(left[i:]), self.decode(right[:j])
+        if self.added_text.search(before + after):
+            return np.concatenate([left[:i], self.encode(before + after), right[j:]])
+        for _, (first, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(before + after):
+            if end > len(before):
+                break
+        a = self._token_at(left[i:], len(before[:first].encode()))
+        b = self._token_at(right[:j], len(after[: end - len(before)].encode()))
+        if first == len(before) or a is None or b is None or not self._same_words(before, first):
+            return np.concatenate([left[:i], self.encode(before + after), right[j:]])
+        return self._join_word(left, right, i + a, b)
+
+    def _same_words(self, before: str, first: int) -> bool:
+        """Whether ``before`` alone also has a word that begins at ``first`` and reaches its end."""
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(before)[-1][1][0] == first
+
+    def _token_at(self, ids: np.ndarray, at: int) -> int | None:
+        """The number of tokens that make up the first ``at`` bytes, if any number does."""
+        ends = np.cumsum([0, *(len(self.bytes[t]) for t in ids.tolist())])
+        found = int(np.searchsorted(ends, at))
+        return found if found < len(ends) and ends[found] == at else None
+
+    def _join_word(self, left: np.ndarray, right: np.ndarray, first: int, end: int) -> np.ndarray:
+        """Join within a word, from ``first`` in ``left`` to ``end`` in ``right``.
 
         Tokens are right if each two neighbours are what their joined text
         gives. That holds within the window, and at its ends once its first and
@@ -151,54 +160,14 @@ class TreeEncoder:
         """
         size = 4
         while True:
-            i, j = max(last_word, len(left.ids) - size), min(first_word, size)
-            names = [self.names[t] for t in (*left.ids[i:].tolist(), *right.ids[:j].tolist())]
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize("".join(names))], np.int32)
-            if (i == last_word or ids[0] == left.ids[i]) and (j == first_word or ids[-1] == right.ids[j - 1]):
-                starts = np.zeros(len(ids), bool)
-                starts[0] = left.starts[i]
-                return left[:i] + Tokens(ids, starts) + right[j:]
-            size *= 2
-
-    def _join_words(self, left: Tokens, right: Tokens) -> Tokens:
-        """Join where words may end: a window of whole words is split and encoded anew.
-
-        It begins with a word that the cut can't affect. Both sides agree where
-        the window and ``right`` begin a word at the same place.
-        """
-        size = 4
-        while True:
-            i = last_start(left.starts[: max(1, len(left.ids) - size)])
-            tail = self.decode(left.ids[i:])
-            if i and len(tail) < LOOKAHEAD:
-                size *= 2
-                continue
-            j = next_start(right.starts, size)
-            found = self._encode([tail + self.decode(right.ids[:j])])[0]
-            if j == len(right.ids):
-                return left[:i] + found
-            ends = np.cumsum([0, *(len(self.bytes[t]) for t in found.ids.tolist())])
-            places = np.cumsum([len(tail.encode()), *(len(self.bytes[t]) for t in right.ids[:j].tolist())])
-            # The window's last words may go on behind it: LOOKAHEAD characters have up to 4 bytes each.
-            same = set(ends[:-1][found.starts].tolist()) & set(places[:-1][right.starts[:j]].tolist())
-            agreed = [p for p in same if places[0] < p <= places[-1] - 4 * LOOKAHEAD]
-            if agreed:
-                at = max(agreed)
-                return left[:i] + found[: np.searchsorted(ends, at)] + right[np.searchsorted(places, at) :]
+            i, j = max(first, len(left) - size), min(end, size)
+            names = "".join(self.names[t] for t in (*left[i:].tolist(), *right[:j].tolist()))
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(names)], left.dtype)
+            if (i == first or ids[0] == left[i]) and (j == end or ids[-1] == right[j - 1]):
+                return np.concatenate([left[:i], ids, right[j:]])
             size *= 2
 
 
-def last_start(starts: np.ndarray) -> int:
-    """The place of the last word start, 0 if there is none."""
-    return len(starts) - 1 - int(np.argmax(starts[::-1])) if starts.any() else 0
-
-
-def next_start(starts: np.ndarray, at: int) -> int:
-    """The place of the first word start from ``at`` on, or the end."""
-    rest = starts[at:]
-    return at + int(np.argmax(rest)) if rest.any() else len(starts)
-
-
 @lru_cache(4)
 def tree_encoder(path: str) -> TreeEncoder:
     """The encoder of this Python worker."""
@@ -216,10 +185,9 @@ def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS) -> Dat
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(rows: Iterator[tuple]) -> Iterator[tuple]:
-        enc = tree_encoder(tokenizer)
-        for group in grouped(rows, enc.leaf_chars * 128):
-            for (doc_id, _), found in zip(group, enc.encode_all([t for _, t in group]), strict=True):
-                yield doc_id, len(found.ids), found.ids
+        for doc_id, text in rows:
+            ids = tree_encoder(tokenizer).encode_long(text)
+            yield doc_id, len(ids), ids
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         task, enc = TaskContext.get().partitionId(), tree_encoder(tokenizer)
@@ -229,21 +197,20 @@ def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS) -> Dat
 
     def encode_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for row, doc_id, part, text in rows:
-            found = tree_encoder(tokenizer).encode_all([text])[0]
-            yield row, doc_id, part, found.ids, found.starts.tobytes()
+            yield row, doc_id, part, tree_encoder(tokenizer).encode_long(text)
 
     def join_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
         def finish() -> tuple:
-            ids = tree_encoder(tokenizer).concatenate(parts).ids
+            ids = tree_encoder(tokenizer).concatenate(parts)
             return doc_id, len(ids), ids
 
         row, doc_id, parts = None, None, []
-        for next_row, next_id, ids, starts in rows:
+        for next_row, next_id, ids in rows:
             if parts and next_row != row:
                 yield finish()
                 parts = []
             row, doc_id = next_row, next_id
-            parts.append(Tokens(np.array(ids, np.int32), np.frombuffer(starts, bool)))
+            parts.append(np.array(ids, np.int32))
         if parts:
             yield finish()
 
@@ -252,28 +219,13 @@ def encode(docs: DataFrame, tokenizer: str, part_chars: int = PART_CHARS) -> Dat
     pieces = map_rows(texts.where(is_long), cut, "row bigint, doc_id bigint, part int, text string", batch=1, out_batch=8)
     # Stored, so that a task that runs again finds the same parts under the same numbers.
     spread = stored(pieces, "text-parts").repartition("row", "part")
-    tokens = map_rows(
-        spread, encode_parts, "row bigint, doc_id bigint, part int, ids array<int>, starts binary", batch=1, out_batch=1
-    )
-    dealt = tokens.repartition("row").sortWithinPartitions("row", "part").select("row", "doc_id", "ids", "starts")
+    tokens = map_rows(spread, encode_parts, "row bigint, doc_id bigint, part int, ids array<int>", batch=1, out_batch=1)
+    dealt = tokens.repartition("row").sortWithinPartitions("row", "part").select("row", "doc_id", "ids")
     return map_rows(texts.where(~is_long), whole, encoded, batch=64, out_batch=64).unionByName(
         map_rows(dealt, join_parts, encoded, batch=1, out_batch=1)
     )
 
 
-def grouped(rows: Iterator[tuple], n_chars: int) -> Iterator[list[tuple]]:
-    """Rows of ``(doc_id, text)`` in groups of about ``n_chars`` characters."""
-    group, held = [], 0
-    for row in rows:
-        group.append(row)
-        held += len(row[1])
-        if held >= n_chars:
-            yield group
-            group, held = [], 0
-    if group:
-        yield group
-
-
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``text``, decoded from ``ids`` with special tokens in place.
 

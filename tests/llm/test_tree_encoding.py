@@ -12,7 +12,7 @@ from orbis.llm.tree_encoding import TreeEncoder, decode, encode
 PATH = tokenizer_file("byte_bpe_50k.json")
 # Made-up fragments: contractions, runs, marks, wide characters and a special token in the text.
 FRAGMENTS = [
-    "a", "b", "the", "ing", " the", "'s", "'re", "'", " ", "  ", "\n\n", "\t", "1", "23", "!", "?!", "é", "你好", "　",
+    "a", "b", "the", "ing", " the", "'s", "'re", "'", " ", "  ", "\n\n", "\t", "1", "23", "!", "?!", "é", "你好", "　", "\xa0",
     "😀", "́", "aaaa", "    ", "x" * 9, "ab" * 8, "=" * 8, "9" * 12, "<|endoftext|>", "<|", "|>",
 ]
 
@@ -27,7 +27,7 @@ def test_joined_parts_equal_the_whole_text(library, leaf_chars):
     rng, encoder = random.Random(leaf_chars), TreeEncoder(PATH, leaf_chars)
     for _ in range(400):
         text = "".join(rng.choices(rng.sample(FRAGMENTS, rng.choice([3, 6, 30])), k=rng.randint(0, 50)))
-        ids = encoder.encode_all([text])[0].ids
+        ids = encoder.encode_long(text)
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
         assert encoder.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
@@ -36,7 +36,7 @@ def test_long_unsplit_text(library):
     rng, encoder = random.Random(5), TreeEncoder(PATH, 300)
     letters = "".join(rng.choices("abcdefghinorst", k=20_000))
     for text in (letters, "a" * 5001, "-" * 3000 + letters, " " * 4000 + "x", "你" * 3000):
-        assert encoder.encode_all([text])[0].ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode_long(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_ids_that_are_no_text(library):
