@@ -1,20 +1,26 @@
-"""Center sets as constants inside point-wise expressions.
+"""Center sets as constants inside point-wise columns.
 
 A center set is a parameter of a job: it is collected to the driver once and
-becomes one constant array in the plan. Nearest-center search over a large point
-table is then a single map-side projection, with no join and no shuffle, and the
-plan is the same for three centers and for many thousands.
+travels with the function that compares points with it. That function works on
+whole Arrow batches in NumPy, so nearest-center search over a large point table
+is a single map-side projection, with no join and no shuffle, and the plan is the
+same for three centers and for many thousands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orbis.operators.kcenter_local import nearest_of, point_matrix
+
+NEAREST = "struct<distance: double, center_rank: int>"
+
 
 @dataclass(frozen=True)
 class Centers:
@@ -50,50 +56,25 @@ def centers_from_rows(rows: Sequence[tuple[int, Sequence[float]]]) -> Centers:
     )
 
 
-def _distance_to_each(coords: str, centers: Centers) -> Callable[[Column], Column]:
-    """The distance from column ``coords`` to the center at a given position.
-
-    All coordinates stand in one flat array, so the set is a single constant.
-    Squares are added in coordinate order.
-    """
-    flat = F.lit(np.array(centers.coords, dtype=np.float64).ravel())
-    dim = len(centers.coords[0])
-
-    def distance(position: Column) -> Column:
-        total = None
-        for i in range(dim):
-            diff = F.col(coords).getItem(i) - F.get(flat, position * dim + i)
-            total = diff * diff if total is None else total + diff * diff
-        return F.sqrt(total)
-
-    return distance
-
-
-def _positions(centers: Centers) -> Column:
-    return F.sequence(F.lit(0), F.lit(len(centers) - 1))
-
-
 def nearest(coords: str, centers: Centers) -> Column:
     """Struct ``(distance, center_rank)`` of the nearest center.
 
-    Structs compare field by field, so among equally near centers the lower
-    rank wins. Null when the set is empty.
+    Among equally near centers the lower rank wins. Null where ``coords`` is
+    null or the set is empty.
     """
     if len(centers) == 0:
-        return F.lit(None).cast("struct<distance: double, center_rank: int>")
-    distance = _distance_to_each(coords, centers)
-    ranks = F.lit(np.array(centers.ranks, dtype=np.int32))
-    return F.array_min(
-        F.transform(
-            _positions(centers),
-            lambda i: F.struct(distance(i).alias("distance"), F.get(ranks, i).alias("center_rank")),
-        )
-    )
-
-
-def within_any(coords: str, centers: Centers, radius: float) -> Column:
-    """True when some center lies at distance ``<= radius``."""
-    if len(centers) == 0:
-        return F.lit(False)
-    distance = _distance_to_each(coords, centers)
-    return F.exists(_positions(centers), lambda i: distance(i) <= F.lit(float(radius)))
+        return F.lit(None).cast(NEAREST)
+    in_order = np.argsort(centers.ranks, kind="stable")
+    places = np.array(centers.coords, dtype=np.float64)[in_order]
+    ranks = np.array(centers.ranks, dtype=np.int32)[in_order]
+
+    @F.arrow_udf(NEAREST)
+    def find(points: pa.Array) -> pa.Array:
+        given = np.asarray(points.is_valid())
+        distance, rank = np.zeros(len(points)), np.zeros(len(points), np.int32)
+        distance[given], nearest_place = nearest_of(point_matrix(points), places)
+        rank[given] = ranks[nearest_place]
+        fields = [pa.array(distance), pa.array(rank)]
+        return pa.StructArray.from_arrays(fields, ["distance", "center_rank"], mask=pa.array(~given))
+
+    return find(coords)

@@ -11,13 +11,16 @@ test runs on the candidate pairs only.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbis.functions.distance import euclidean
-from orbis.operators.centers import Centers, nearest, within_any
+from orbis.operators.centers import Centers, nearest
+from orbis.operators.kcenter_local import nearest_of, point_matrix
 from orbis.operators.ordering import top_n
 from orbis.operators.scalars import attach_scalars
 
@@ -61,6 +64,24 @@ def farthest_points(points: DataFrame, centers: Centers, m: int) -> DataFrame:
     return top_n(nearest_center(points, centers), m, order).select("rank", "point_id", "distance")
 
 
+def farthest_by_set(points: DataFrame, sets: dict[int, np.ndarray], m: int) -> DataFrame:
+    """``set_id, point_id, distance``: candidates for the ``m`` points farthest from each center set.
+
+    Every batch of points gives its own ``m`` farthest; ties go to the lower ``point_id``.
+    """
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, X = batch.column(0).to_numpy(), point_matrix(batch.column(1))
+            for set_id, centers in sets.items():
+                distance, _ = nearest_of(X, centers)
+                best = np.lexsort((ids, -distance))[:m]
+                columns = [pa.array(np.full(len(best), set_id)), pa.array(ids[best]), pa.array(distance[best])]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "point_id", "distance"])
+
+    return points.select("point_id", "coords").mapInArrow(farthest, "set_id bigint, point_id bigint, distance double")
+
+
 def kth_largest(values: DataFrame, col: str, k: int, tie: str) -> DataFrame:
     """One row, ``value``: the ``k``-th largest of ``col`` counting repeats.
 
@@ -138,26 +159,41 @@ def coverage_profile(points: DataFrame, centers: Centers, radii: Sequence[float]
     return stacked.select("s.radius", F.col("s.n_uncovered").cast("long").alias("n_uncovered"))
 
 
-def initial_radius(points: DataFrame, k: int, z: int) -> DataFrame:
+def initial_radius(points: DataFrame, k: int, z: int, dim: int) -> DataFrame:
     """``n_seeds, initial_radius``: half the least distance among the first k+z+1.
 
     Seeds are the first ``k+z+1`` points by ``point_id``; the radius is 0.0
     when two seeds share a location or there is one seed.
     """
-    m = k + z + 1
-    seeds = points.select("point_id", "coords").orderBy("point_id").limit(m)
-    a = seeds.alias("a")
-    b = seeds.alias("b")
-    pairs = a.join(b, F.col("a.point_id") < F.col("b.point_id")).select(
-        euclidean(F.col("a.coords"), F.col("b.coords")).alias("d")
-    )
+    seeds = points.select(F.lit(0).alias("group"), "point_id", "coords").orderBy("point_id").limit(k + z + 1)
     n = seeds.agg(F.count(F.lit(1)).cast("int").alias("n_seeds"))
-    least = pairs.agg(F.min("d").alias("d"))
-    return attach_scalars(n, least).select(
-        "n_seeds", F.coalesce(F.col("d") / 2.0, F.lit(0.0)).alias("initial_radius")
+    least = closest_pairs(seeds, dim).select("distance")
+    return attach_scalars(n, least.agg(F.max("distance").alias("distance"))).select(
+        "n_seeds", (F.coalesce("distance", F.lit(0.0)) / 2.0).alias("initial_radius")
     )
 
 
+def closest_pairs(points: DataFrame, dim: int, grid_dims: int = 3) -> DataFrame:
+    """``group, distance``: the least distance between two points of each group, 0.0 for a single point.
+
+    In the order of their coordinates, neighbours give a first bound. Only
+    points in adjoining grid cells of that width can be nearer, so few of all
+    pairs are compared.
+    """
+    order = Window.partitionBy("group").orderBy("coords", "point_id")
+    beside = euclidean(F.col("coords"), F.lag("coords").over(order), dim)
+    bounds = points.select("group", beside.alias("d")).groupBy("group").agg(F.min("d").alias("bound"))
+    spread = points.join(bounds, "group").where("bound > 0")
+    axes = range(min(grid_dims, dim))
+    cell = [F.floor(F.col("coords").getItem(i) / (F.col("bound") * F.lit(CELL_SLACK))) for i in axes]
+    around = [F.array(*[c + o for c, o in zip(cell, offsets)]) for offsets in itertools.product((-1, 0, 1), repeat=len(cell))]
+    a = spread.select("group", "point_id", "coords", F.explode(F.array(*around)).alias("cell"))
+    b = spread.select("group", F.col("point_id").alias("other"), F.col("coords").alias("at"), F.array(*cell).alias("cell"))
+    near = a.join(b, ["group", "cell"]).where("point_id < other")
+    least = near.groupBy("group").agg(F.min(euclidean(F.col("coords"), F.col("at"), dim)).alias("least"))
+    return bounds.join(least, "group", "left").select("group", F.coalesce("least", "bound", F.lit(0.0)).alias("distance"))
+
+
 def _cell_key(coords: Column, dims: int, width: float, offsets: Sequence[int] | None = None) -> Column:
     parts = []
     for i in range(dims):

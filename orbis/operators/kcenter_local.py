@@ -12,6 +12,7 @@ import sys
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Functions of this module run inside Python workers; shipping the module by
@@ -31,6 +32,25 @@ def distances_to(X: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(acc)
 
 
+def point_matrix(coords: pa.Array) -> np.ndarray:
+    """The points of an Arrow list array as rows; nulls are left out."""
+    coords = coords.drop_null()
+    return coords.flatten().to_numpy(zero_copy_only=False).reshape(len(coords), -1)
+
+
+def nearest_of(X: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distance and position of the nearest of ``centers`` for every row of ``X``.
+
+    The earlier center wins among equally near ones.
+    """
+    near, owner = np.full(X.shape[0], np.inf), np.zeros(X.shape[0], dtype=np.int64)
+    for i, center in enumerate(centers):
+        distance = distances_to(X, center)
+        closer = distance < near
+        near[closer], owner[closer] = distance[closer], i
+    return near, owner
+
+
 def _block_distances(X: np.ndarray, rows: slice) -> np.ndarray:
     A = X[rows]
     acc = np.zeros((A.shape[0], X.shape[0]))

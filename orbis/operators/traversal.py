@@ -14,12 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orbis.functions.distance import euclidean
-from orbis.operators.kcenter_local import distances_to
+from orbis.operators.centers import NEAREST
+from orbis.operators.kcenter_local import distances_to, nearest_of, point_matrix
 from orbis.operators.ordering import top_n_per_group, with_position
 
 # Locations that a pass returns per bucket.
@@ -31,30 +32,33 @@ CENTERS = "bucket int, center_rank int, point_id bigint, coords array<double>, s
 @dataclass
 class Traversal:
     """Chosen centers (``bucket, center_rank, point_id, coords,
-    selection_distance``), the persisted distinct locations (``bucket, coords,
-    point_id, weight``) and the number of passes over them."""
+    selection_distance``), the same by bucket as ``(point_id, coords, distance)``,
+    the persisted distinct locations (``bucket, coords, point_id, weight``) and
+    the number of passes over them."""
 
     centers: DataFrame
+    chosen: dict[int, list[tuple]]
     locations: DataFrame
     passes: int
 
 
-def _near(locations: DataFrame, centers: DataFrame, dim: int | None) -> DataFrame:
+def _near(locations: DataFrame, chosen: dict[int, list[tuple]]) -> DataFrame:
     """``locations`` with ``near``: distance and rank of the nearest center of their bucket.
 
     The earlier center wins among equally near ones.
     """
-    sets = centers.groupBy("bucket").agg(
-        F.sort_array(F.collect_list(F.struct("center_rank", "coords"))).alias("_centers")
-    )
-    distances = F.transform(
-        "_centers",
-        lambda c: F.struct(
-            euclidean(F.col("coords"), c["coords"], dim).alias("distance"),
-            c["center_rank"].alias("center_rank"),
-        ),
-    )
-    return locations.join(F.broadcast(sets), "bucket").withColumn("near", F.array_min(distances)).drop("_centers")
+    sets = {bucket: np.array([coords for _, coords, _ in found], dtype=float) for bucket, found in chosen.items()}
+
+    @F.arrow_udf(NEAREST)
+    def find(buckets: pa.Array, points: pa.Array) -> pa.Array:
+        of, X = buckets.to_numpy(zero_copy_only=False), point_matrix(points)
+        distance, rank = np.zeros(len(X)), np.zeros(len(X), np.int32)
+        for bucket in np.unique(of):
+            own = of == bucket
+            distance[own], rank[own] = nearest_of(X[own], sets[int(bucket)])
+        return pa.StructArray.from_arrays([pa.array(distance), pa.array(rank)], ["distance", "center_rank"])
+
+    return locations.withColumn("near", find("bucket", "coords"))
 
 
 def _choose(candidates: list[Row], chosen: list[tuple], m: int) -> bool:
@@ -106,7 +110,7 @@ def farthest_first_traversal(
     passes = 1
     order = [F.col("distance").desc(), F.col("point_id").asc()]
     while active:
-        far = _near(locations.where(F.col("bucket").isin(active)), centers(), dim).select(
+        far = _near(locations.where(F.col("bucket").isin(active)), chosen).select(
             "bucket", "point_id", "coords", F.col("near.distance").alias("distance")
         )
         found: dict[int, list[Row]] = {}
@@ -114,7 +118,7 @@ def farthest_first_traversal(
             found.setdefault(row["bucket"], []).append(row)
         active = [b for b, candidates in found.items() if _choose(candidates, chosen[b], m)]
         passes += 1
-    return Traversal(centers=centers(), locations=locations, passes=passes)
+    return Traversal(centers=centers(), chosen=chosen, locations=locations, passes=passes)
 
 
 def farthest_first(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
@@ -140,7 +144,7 @@ def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataF
     """
     t = farthest_first_traversal(points, m, dim, bucket_col="bucket")
     weights = (
-        _near(t.locations, t.centers, dim)
+        _near(t.locations, t.chosen)
         .groupBy("bucket", F.col("near.center_rank").alias("center_rank"))
         .agg(F.sum("weight").cast("long").alias("weight"))
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.functions.distance import euclidean
 from orbis.operators import geometry as geo
 from orbis.operators.centers import Centers, collect_centers
+from orbis.operators.geometry import farthest_by_set
 from orbis.operators.ordering import top_n_per_group
 from orbis.operators.scalars import attach_scalars
 from orbis.sources.sinks import side_table_path
@@ -164,7 +165,7 @@ SELECT radius, (SELECT count(*) FROM nd WHERE distance > radius) AS n_uncovered
 
 def initial_radius(spark: SparkSession, tables_dir: str, k: int = 5, z: int = 10) -> DataFrame:
     """Half the smallest distance among the first k+z+1 valid pickups."""
-    return geo.initial_radius(valid_pickups(spark, tables_dir), k, z)
+    return geo.initial_radius(valid_pickups(spark, tables_dir), k, z, PICKUP_DIM)
 
 
 INITIAL_RADIUS_SQL = """
@@ -277,33 +278,23 @@ FROM c a JOIN c b ON a.set_id = b.set_id AND a.center_rank < b.center_rank
 def score_center_sets(spark: SparkSession, tables_dir: str, z: int = 10) -> DataFrame:
     """Objective with ``z`` outliers and the largest distance for every center set.
 
-    The sets of a target are broadcast together as one array column, so its
-    points are read once whatever the number of sets and centers. Per set the
-    z+1 largest distances are kept, which the optimizer limits per task before
-    the shuffle.
+    Each batch of a target's points is compared with all its sets at once and
+    gives only the z+1 farthest points per set, so the points are read once and
+    hardly anything is shuffled.
     """
     sets = load_table(spark, tables_dir, "center_sets").dropDuplicates(["set_id", "center_rank"])
     results = []
-    for target, points, dim in (
-        ("pickups", valid_pickups(spark, tables_dir), PICKUP_DIM),
-        ("feature_points", valid_features(spark, tables_dir), FEATURE_DIM),
+    for target, points in (
+        ("pickups", valid_pickups(spark, tables_dir)),
+        ("feature_points", valid_features(spark, tables_dir)),
     ):
         by_set = (
             sets.where(F.col("target") == target)
             .groupBy(F.col("set_id").cast("long").alias("set_id"))
             .agg(F.collect_list(F.col("coords").cast("array<double>")).alias("centers"))
         )
-        all_sets = by_set.agg(F.collect_list(F.struct("set_id", "centers")).alias("sets"))
-        scored = attach_scalars(points.select("point_id", "coords"), all_sets).select(
-            "point_id", "coords", F.explode("sets").alias("s")
-        )
-        distance = F.array_min(F.transform("s.centers", lambda c: euclidean(F.col("coords"), c, dim)))
-        best = top_n_per_group(
-            scored.select("point_id", "s.set_id", distance.alias("distance")),
-            ["set_id"],
-            z + 1,
-            [F.col("distance").desc(), F.col("point_id").asc()],
-        )
+        far = farthest_by_set(points, {r["set_id"]: np.array(r["centers"]) for r in by_set.collect()}, z + 1)
+        best = top_n_per_group(far, ["set_id"], z + 1, [F.col("distance").desc(), F.col("point_id").asc()])
         per_set = best.groupBy("set_id").agg(
             F.max("distance").alias("max_distance"),
             F.min(F.when(F.col("rank") == z + 1, F.col("distance"))).alias("objective_z10"),

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orbis.functions.distance import euclidean
 from orbis.operators import geometry as geo
 from orbis.operators import kcenter_local as local
 from orbis.operators import traversal as trav
 from orbis.operators.centers import Centers, collect_centers
-from orbis.operators.kcenter import GuessResult, radius_search
+from orbis.operators.kcenter import GuessResult, radius_search, search_groups
 from orbis.operators.kcenter import greedy_cover as distributed_greedy_cover
-from orbis.operators.kcenter import weighted_locations
 from orbis.plans.geometry_jobs import FEATURE_DIM, PICKUP_DIM, valid_features, valid_pickups
 from orbis.sources.point_text import parse_point_lines, with_dimension_check
 from orbis.sources.sinks import report_table, side_table_path
@@ -61,11 +61,7 @@ def greedy_cover(
 ) -> DataFrame:
     """Up to k greedy densest balls over the weighted feature points."""
     local.check_parameters(k, 0, alpha)
-    locs = weighted_locations(valid_features(spark, tables_dir)).persist()
-    try:
-        g = distributed_greedy_cover(locs, FEATURE_DIM, k, radius, alpha)
-    finally:
-        locs.unpersist()
+    g = distributed_greedy_cover(valid_features(spark, tables_dir), FEATURE_DIM, k, radius, alpha)
     rows = [(i, s.order_id, s.ball_weight, s.uncovered_weight) for i, s in enumerate(g.steps)]
     return spark.createDataFrame(
         rows, "center_rank int, point_id bigint, ball_weight bigint, uncovered_weight bigint"
@@ -379,73 +375,52 @@ def cluster_summary(
 # ---------------------------------------------------------------------------
 # One sequential report per raw point file.
 
-FILE_REPORT_SCHEMA = (
-    "file_name string, n_points bigint, initial_radius double, final_radius double, "
-    "n_guesses int, objective double"
-)
 
 
-def _file_report(k: int, z: int, alpha: float):
-    def report(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no")
-        X = np.array([np.asarray(c, dtype=float) for c in pdf["coords"]])
-        w = np.ones(X.shape[0], dtype=np.int64)
-        guesses = local.radius_search(X, w, k, z, alpha)
-        last = guesses[-1]
-        centers = X[[s.index for s in last.cover.steps]]
-        return pd.DataFrame(
-            {
-                "file_name": [pdf["file_name"].iloc[0]],
-                "n_points": [X.shape[0]],
-                "initial_radius": [float(guesses[0].radius)],
-                "final_radius": [float(last.radius)],
-                "n_guesses": [np.int32(len(guesses))],
-                "objective": [local.objective(X, centers, z)],
-            }
-        )
+def search_report(points: DataFrame, dim: int, k: int, z: int, alpha: float = 0.0) -> DataFrame:
+    """``group, n_points, initial_radius, final_radius, n_guesses, objective`` of every group.
 
-    return report
+    ``points`` has ``group, point_id, coords, weight``. All groups are solved
+    together, and no group is gathered in one task.
+    """
+    steps = search_groups(points, dim, k, z, alpha)
+    radii = steps.groupBy("group").agg(
+        F.min("radius").alias("initial_radius"),
+        F.max("radius").alias("final_radius"),
+        F.max("n_guesses").cast("int").alias("n_guesses"),
+    )
+    chosen = steps.where("guess = n_guesses and center_rank >= 0").groupBy("group").agg(F.collect_list("center").alias("centers"))
+    near = F.array_min(F.transform("centers", lambda c: euclidean(F.col("coords"), c, dim)))
+    distances = points.join(chosen, "group").select("group", "point_id", near.alias("distance"))
+    order = Window.partitionBy("group").orderBy(F.desc("distance"), "point_id")
+    objective = distances.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == z + 1)
+    return (
+        points.groupBy("group").agg(F.count(F.lit(1)).alias("n_points"))
+        .join(radii, "group")
+        .join(objective.select("group", F.col("distance").alias("objective")), "group", "left")
+        .fillna(0.0, ["objective"])
+    )
 
 
 def kcenter_report_per_file(
-    spark: SparkSession,
-    tables_dir: str,
-    k: int = 3,
-    z: int = 5,
-    alpha: float = 0.0,
-    points_per_task: int = 50_000,
+    spark: SparkSession, tables_dir: str, k: int = 3, z: int = 5, alpha: float = 0.0
 ) -> DataFrame:
     """Sequential k-center report for every raw point file, in line order.
 
     A file's points are its lines of finite numbers whose count matches the
-    dimension in the file name. Files of up to
-    ``points_per_task`` points are solved one task per file; the distributed
-    search gives the same rows for files that are too large for one task.
+    dimension in the file name. All files of a dimension are solved together.
     """
     local.check_parameters(k, z, alpha)
     parsed = with_dimension_check(parse_point_lines(load_table(spark, tables_dir, "point_text")))
-    pts = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "coords", "dim")
-    sizes = pts.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.first("dim").alias("dim"))
-    big = [r for r in sizes.where(F.col("n") > points_per_task).collect()]
-    big_names = [r["file_name"] for r in big]
-    small = pts.where(~F.col("file_name").isin(big_names)) if big_names else pts
-    out = small.groupBy("file_name").applyInPandas(_file_report(k, z, alpha), FILE_REPORT_SCHEMA)
-    rows = []
-    for r in big:
-        fp = pts.where(F.col("file_name") == r["file_name"]).select(
-            F.col("line_no").alias("point_id"), "coords", F.lit(1).cast("long").alias("weight")
-        )
-        guesses = radius_search(fp, int(r["dim"]), k, z, alpha)
-        rows.append(
-            (
-                r["file_name"],
-                int(r["n"]),
-                float(guesses[0].radius),
-                float(guesses[-1].radius),
-                len(guesses),
-                _objective(fp, _centers_of(guesses), z),
-            )
-        )
-    if rows:
-        out = out.unionByName(spark.createDataFrame(rows, FILE_REPORT_SCHEMA))
-    return out
+    points = parsed.where(F.col("reason").isNull()).select(
+        F.col("file_name").alias("group"), F.col("line_no").alias("point_id"), "coords", "dim", F.lit(1).cast("long").alias("weight")
+    )
+    reports = [
+        search_report(points.where(F.col("dim") == dim), dim, k, z, alpha)
+        for dim in sorted(r["dim"] for r in points.select("dim").distinct().collect())
+    ]
+    empty = "file_name string, n_points bigint, initial_radius double, final_radius double, n_guesses int, objective double"
+    found = spark.createDataFrame([], empty)
+    for report in reports:
+        found = found.unionByName(report.withColumnRenamed("group", "file_name"))
+    return found

@@ -85,11 +85,30 @@ def test_nearest_center_ties_and_objective_edges(spark):
 
 def test_initial_radius_with_copies_and_one_seed(spark):
     pts = _points(spark, [(0.0, 0.0), (0.0, 0.0), (3.0, 4.0)])
-    assert geo.initial_radius(pts, 1, 1).collect()[0]["initial_radius"] == 0.0
+    assert geo.initial_radius(pts, 1, 1, 2).collect()[0]["initial_radius"] == 0.0
     one = _points(spark, [(1.0, 1.0)])
-    assert tuple(geo.initial_radius(one, 1, 1).collect()[0]) == (1, 0.0)
+    assert tuple(geo.initial_radius(one, 1, 1, 2).collect()[0]) == (1, 0.0)
     apart = _points(spark, [(0.0, 0.0), (3.0, 4.0), (30.0, 40.0)])
-    assert geo.initial_radius(apart, 1, 1).collect()[0]["initial_radius"] == 2.5
+    assert geo.initial_radius(apart, 1, 1, 2).collect()[0]["initial_radius"] == 2.5
+
+
+@pytest.mark.parametrize("dim", [1, 2, 5])
+def test_closest_pairs_equal_brute_force(spark, dim):
+    rng = np.random.default_rng(dim)
+    rows = [(g, i, rng.normal(0, 10**g, dim).tolist()) for g in range(3) for i in range(150)]
+    rows += [(7, 0, [1.0] * dim), (8, 0, [2.0] * dim), (8, 1, [2.0] * dim)]
+    points = spark.createDataFrame(rows, "group int, point_id bigint, coords array<double>")
+    want = {7: 0.0, 8: 0.0}
+    for g in range(3):
+        own = [c for at, _, c in rows if at == g]
+        want[g] = min(_dist(a, b) for a, b in itertools.combinations(own, 2))
+    assert {r["group"]: r["distance"] for r in geo.closest_pairs(points, dim).collect()} == want
+
+
+def test_radius_of_very_many_seeds(spark):
+    n = 100_000
+    lattice = spark.range(n).selectExpr("id point_id", "array(double(id div 400), double(id % 400) * 2) coords")
+    assert tuple(geo.initial_radius(lattice, n, 0, 2).first()) == (n, 0.5)
 
 
 def test_center_set_of_any_size(spark):

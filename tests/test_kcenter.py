@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from orbis.operators import geometry as geo
 from orbis.operators import kcenter_local as local
 from orbis.operators import traversal as trav
+from orbis.operators import kcenter
 from orbis.operators.kcenter import radius_search
 from orbis.plans import kcenter_jobs as kj
 
@@ -75,7 +76,7 @@ def _random_points(seed, n, dim, copies=5):
     return X, w
 
 
-@pytest.mark.parametrize("dim", [2, 3, 5])
+@pytest.mark.parametrize("dim", [2, 3, 5, 8])
 def test_distributed_search_equals_in_task_search(spark, dim):
     X, w = _random_points(dim, 150, dim)
     pts = _points(spark, [tuple(x) for x in X], list(w))
@@ -114,15 +115,32 @@ def test_traversal_settles_several_centers_per_pass(spark):
     assert t.passes < 20
 
 
-def test_point_files_get_one_report_however_they_are_solved(spark, scratch_dir):
-    X, _ = _random_points(5, 60, 2)
-    lines = [("a_d2.txt" if i % 3 else "b_d2.txt", i, f"{x},{y}") for i, (x, y) in enumerate(X)]
+def test_all_point_files_are_solved_together(spark, scratch_dir):
+    files = {name: _random_points(seed, n, dim)[0] for seed, (name, n, dim) in enumerate([("a_d2.txt", 40, 2), ("b_d2.txt", 25, 2), ("c_d3.txt", 30, 3)])}
+    files["one_d2.txt"] = np.array([[1.0, 2.0]])
+    lines = [(name, i, ",".join(map(str, x))) for name, X in files.items() for i, x in enumerate(X)]
     spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(
         f"{scratch_dir}/point_text.parquet"
     )
-    in_tasks = kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4).collect()
-    spread = kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4, points_per_task=30).collect()
-    assert len(in_tasks) == 2 and sorted(in_tasks) == sorted(spread)
+    got = {r["file_name"]: tuple(r)[1:] for r in kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4).collect()}
+    for name, X in files.items():
+        guesses = local.radius_search(X, np.ones(len(X), int), 2, 4)
+        centers = X[[s.index for s in guesses[-1].cover.steps]]
+        want = (len(X), guesses[0].radius, guesses[-1].radius, len(guesses), local.objective(X, centers, 4))
+        assert got.pop(name) == want
+    assert not got
+
+
+def test_balls_around_pivots_leave_few_pairs_to_compare(spark):
+    """Points in eight dimensions: only cells that a ball cuts need their points compared."""
+    X, w = _random_points(9, 1500, 8)
+    locations = kcenter.weighted_locations(_points(spark, [tuple(x) for x in X], list(w)))
+    state = locations.selectExpr("group", "1 guess", "order_id", "coords", "weight left", "3.0D ball")
+    state, pairs = kcenter.pivot_cells(state, locations, 8)
+    sizes = state.groupBy("cell").count()
+    a, b = sizes.toDF("a", "n"), sizes.toDF("b", "m")
+    compared = pairs.where("not full").join(a, "a").join(b, "b").selectExpr("sum(n * m)").first()[0]
+    assert compared < len(X) ** 2 / 3
 
 
 def test_coreset_weights_and_partitioning(spark):
