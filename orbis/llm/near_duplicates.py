@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbis.llm.components import connected_components
-from orbis.llm.text import MIX_1, map_rows, shingle_hashes, stored, table, word_hashes, words
+from orbis.llm.text import MIX_1, map_rows, maybe_named, shingle_hashes, stored, table, word_hashes, words
 
 KEYS = 16
 ROWS = 4
@@ -126,10 +126,12 @@ def leader_pairs(tables: DataFrame, percent: int) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
+    pairs = stored(pairs, "candidate-pairs")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
+    both = pairs
+    for side in ("a", "b"):
+        named = maybe_named(texts, pairs.select(F.col(side).alias("doc_id")))
+        both = both.join(named.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         last, held = None, np.empty(0, np.uint64)
@@ -169,7 +171,8 @@ def remaining_links(
             found = shingle_set(text, shingle)
             yield doc_id, found.tobytes(), signature(found, multipliers).tobytes()
 
-    texts = docs.select("doc_id", "text").join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = maybe_named(docs.select("doc_id", "text").where("doc_id is not null"), entries)
+    texts = texts.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = map_rows(texts.dropDuplicates(["doc_id"]), describe, "doc_id bigint, shingles binary, signature binary")
     sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     met = (
@@ -212,9 +215,9 @@ def _links(block: list[tuple], percent: int) -> Iterator[tuple]:
     sets = [np.frombuffer(s, np.uint64) for s in shingles]
     sizes = np.array([len(s) for s in sets])
     values = np.frombuffer(b"".join(signatures), np.uint64).reshape(-1, HASHES)
-    # Three and a half standard deviations below the similarity asked for.
+    # Five standard deviations below the similarity asked for, which fewer than one link in a million misses.
     share = percent / 100
-    least_equal = HASHES * share - 3.5 * np.sqrt(HASHES * share * (1 - share))
+    least_equal = HASHES * share - 5 * np.sqrt(HASHES * share * (1 - share))
     labels, counts = np.unique(group, return_counts=True)
     # A pair of different groups has a document outside the largest one.
     for i in np.flatnonzero(group != labels[counts.argmax()]):

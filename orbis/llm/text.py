@@ -330,3 +330,21 @@ def slot_bitmap(df: DataFrame, slot: str, bits: int) -> bytes:
     for bucket, bitmap in buckets.toLocalIterator():
         out[bucket * size : (bucket + 1) * size] = bitmap[: bits // 8]
     return bytes(out)
+
+
+def maybe_named(docs: DataFrame, ids: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    Sorts out most texts before a join shuffles them. Every task gets a bitmap
+    of ``bits`` bits, whatever the number of ids; ids that share a bit with one
+    in ``ids`` stay, so the join must follow.
+    """
+    bitmap = slot_bitmap(ids.select(F.pmod("doc_id", F.lit(bits)).alias("slot")), "slot", bits)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def named(doc_ids: pa.Array) -> pa.Array:
+        slots = doc_ids.fill_null(0).to_numpy(zero_copy_only=False) % bits
+        return pa.array(np.frombuffer(shared.value, np.uint8)[slots >> 3] >> (slots & 7) & 1 == 1)
+
+    return docs.where(named(F.col("doc_id").cast("long")))

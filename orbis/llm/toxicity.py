@@ -130,8 +130,9 @@ def _terms(text: str) -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``max_labelled`` documents are used, those with the smallest id
-    hashes: half of them of each label, or more if the other has fewer. Of near
+    Labels of documents that are not in ``docs`` play no part. At most
+    ``max_labelled`` documents are used, those with the smallest id hashes: half
+    of them of each label, or more if the other has fewer. Of near
     copies among them one is kept. Each label is dealt evenly over four folds:
     the features of a fold use a lexicon from the other three, as a document's
     own words would look better than those of a new one. Three folds train the
@@ -139,6 +140,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     its label that it was drawn from.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    known = stored(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "known-labels")
     counts = {int(r.toxic): r["count"] for r in known.groupBy("toxic").count().collect()}
     given = [counts.get(kind, 0) for kind in (0, 1)]
     taken = [min(given[kind], max(max_labelled // 2, max_labelled - given[1 - kind])) for kind in (0, 1)]

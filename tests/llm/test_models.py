@@ -50,6 +50,21 @@ def test_rare_toxicity_is_learned(spark):
     assert sum(r._toxicity >= 0.5 for r in scored if not r.toxic) <= 5
 
 
+def test_labels_of_other_documents_change_nothing(spark):
+    # The insults are made-up words.
+    rng = random.Random(4)
+    plain = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(200)]
+    rows = [(i, " ".join([*rng.choices(plain, k=20), *["zorky"] * (i % 3 == 0)]), int(i % 3 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = table.select("doc_id", "toxic")
+    others = spark.range(1000, 200_000).selectExpr("id doc_id", "int(id % 2) toxic")
+    scores = [
+        {r.doc_id: r._toxicity for r in train_toxicity(table.drop("toxic"), known, max_labelled=300).score(table).collect()}
+        for known in (labels, labels.unionAll(others))
+    ]
+    assert scores[0] == scores[1] and len(set(scores[0].values())) > 1
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
