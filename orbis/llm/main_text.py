@@ -12,8 +12,8 @@ is found by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import cache
+from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -25,12 +25,17 @@ from orbis.llm.text import column_function, table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(?P<raw>script|style|template|noscript|title|textarea|iframe|svg|select)\b.*?(?:</(?P=raw)\s*>|$)"
+    r"|<svg\b[^>]*/>"
+    r"|<(?P<raw>script|style|template|noscript|title|textarea|iframe|svg|select)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*>|$)"
     r"|<[!?][^>]*(?:>|$)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""",
+    # A quote counts only right after an equals sign; elsewhere it is part of a name or value.
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|$)|'[^']*+(?:'|$)|[^\s>]*+))*+)(?:>|$)""",
     re.I | re.S,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S++)))?""")
+NAMING = frozenset(["class", "id", "role"])
+# Classes that blogs give an article for its topics.
+TOPIC = re.compile(r"(?:category|tag)-\S+")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -45,18 +50,52 @@ class Block(NamedTuple):
     linked: int
 
 
-def blocks(html: str) -> Iterator[Block]:
+class Element:
+    """An open or closed element: its own names, and the characters of text before it and up to its end."""
+
+    __slots__ = ("tag", "names", "parent", "start", "end", "leads", "around")
+
+    def __init__(self, tag: str, names: list[str], parent: Element | None, start: int):
+        self.tag, self.names, self.parent, self.start = tag, names, parent, start
+        self.end, self.leads, self.around = -1, False, ()
+
+
+def element_names(attributes: str) -> list[str]:
+    """The words of an element's class, id and role."""
+    found = [m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes) if m[1].lower() in NAMING]
+    text = TOPIC.sub("", " ".join(found))
+    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", text).lower())
+
+
+def blocks(html: str, known: Container[str] | None = None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded,
-    the elements around them, and how many of their characters are links."""
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    the names of the elements around them, and how many of their characters are links.
+
+    An element that holds the page rather than a part of it has its names marked
+    as ``wide``: one with nine tenths of the text, or with half of it and the
+    headline or the main element. So a form or a class around everything says
+    nothing of a block. Names that aren't ``known`` are left out, which keeps the
+    time in proportion to the page's length however deep its elements are nested.
+    """
+    elements: list[Element] = []
+    open_tags: list[Element] = []
+    n_open: Counter[str] = Counter()
+    found: list[tuple[str, Element | None, int]] = []
     held: list[str] = []
-    linked, link_depth, at = 0, 0, 0
+    linked, link_depth, at, total = 0, 0, 0, 0
 
-    def block() -> Iterator[Block]:
+    def block() -> int:
         text = " ".join(unescape("".join(held)).split())
         if text:
-            yield Block(text, tuple(n for _, names in open_tags for n in names), linked)
+            found.append((text, open_tags[-1] if open_tags else None, linked))
         held.clear()
+        return len(text)
+
+    def close(depth: int) -> None:
+        for element in open_tags[depth:]:
+            element.end = total
+            n_open[element.tag] -= 1
+        del open_tags[depth:]
 
     for token in TOKEN.finditer(html):
         text = html[at : token.start()]
@@ -70,27 +109,39 @@ def blocks(html: str) -> Iterator[Block]:
             link_depth = 0 if token["end"] else 1
         if tag in INLINE:
             continue
-        yield from block()
+        total += block()
         linked = 0
         if token["end"]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
-                    break
+            if n_open[tag]:
+                close(next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].tag == tag))
         elif tag not in VOID:
             # An open paragraph or list item ends where the next one begins.
-            if open_tags and open_tags[-1][0] in CLOSED_BY_ITSELF.get(tag, "").split() + ["p"]:
-                open_tags.pop()
-            names = [m[1] or m[2] or m[3] or "" for m in NAMES.finditer(token["attributes"])]
-            tokens = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names)).lower())
-            open_tags.append((tag, (f"<{tag}>", *tokens)))
+            if open_tags and open_tags[-1].tag in CLOSED_BY_ITSELF.get(tag, "").split() + ["p"]:
+                close(len(open_tags) - 1)
+            names = element_names(token["attributes"]) if token["attributes"] else []
+            elements.append(Element(tag, names, open_tags[-1] if open_tags else None, total))
+            open_tags.append(elements[-1])
+            n_open[tag] += 1
     held.append(html[at:])
-    yield from block()
-
-
-@cache
-def _around(names: tuple[str, ...]) -> tuple[str, ...]:
-    return tuple(dict.fromkeys([*names, f"in {names[-1]}" if names else "in nothing"]))
+    total += block()
+    close(0)
+
+    for element in reversed(elements):
+        if element.parent and (element.leads or element.tag in ("h1", "main")):
+            element.parent.leads = True
+    for element in elements:
+        share = (element.end - element.start) / max(total, 1)
+        wide = element.tag in ("html", "body") or share >= 0.9 or element.leads and share >= 0.5
+        own = [f"<{element.tag}>", *element.names]
+        if wide:
+            own, element.names = [f"wide {n}" for n in own], []
+        before = element.parent.around if element.parent else ()
+        new = [n for n in dict.fromkeys(own) if (known is None or n in known) and n not in before]
+        element.around = (*before, *new) if new else before
+    return [
+        Block(text, (*inside.around, f"in {(inside.names or [f'<{inside.tag}>'])[-1]}") if inside else ("in nothing",), linked)
+        for text, inside, linked in found
+    ]
 
 
 def features(block: Block) -> tuple[str, ...]:
@@ -99,7 +150,7 @@ def features(block: Block) -> tuple[str, ...]:
     size = "words:" + ("1" if n < 20 else "2" if n < 60 else "3" if n < 200 else "4")
     links = "links:" + ("none" if not block.linked else "some" if 2 * block.linked < n else "most")
     stop = "stop:" + ("yes" if block.text[-1] in ".!?…\"”»" else "no")
-    return (*_around(block.around), size, links, stop, "notice" if block.text[0] == "©" else "text")
+    return (*block.around, size, links, stop, "notice" if block.text[0] == "©" else "text")
 
 
 class BlockField:
@@ -174,6 +225,14 @@ class BlockField:
 # Page layouts for training. [m] stands for a block of main text, [b] for one
 # that isn't, [h] for a headline, [l] for a link; blocks of the first and third
 # kind are main text.
+AROUND = [
+    "<html><body>{}",
+    "<html><body>{}",
+    "<html><body class='comments-open sidebar-right ads home page'>{}</body></html>",
+    "<body><form id='form'>{}</form></body>",
+    "<body><div class='page wrapper with-sidebar menu-left'>{}</div></body>",
+    "<body><div id='container'>{}</div></body>",
+]
 HEADS = [
     "<header><a href='/'>[l]</a><nav><ul><li><a href='#'>[l]</a></li><li><a href='#'>[l]</a></li></ul></nav></header>",
     "<nav><ul><li><a href='#'>[l]</a></li><li><a href='#'>[l]</a></li><li><a href='#'>[l]</a></li></ul></nav>",
@@ -245,8 +304,8 @@ def layout_pages(n: int = 500) -> list[tuple[list[Block], list[int]]]:
     for _ in range(n):
         inside = "".join(pick(INSIDE) for _ in range(rng.integers(1, 9)))
         parts = [pick(HEADS), pick(TAILS[1:]) if rng.random() < 0.2 else "", pick(BODIES).format(inside), pick(TAILS)]
-        layout = re.sub(r"(?<=>)\[([bl])\](?=<)", wrap, "<html><body>" + "".join(parts))
-        page = list(blocks(re.sub(r"\[(\w)\]", fill, layout)))
+        layout = re.sub(r"(?<=>)\[([bl])\](?=<)", wrap, pick(AROUND).format("".join(parts)))
+        page = blocks(re.sub(r"\[(\w)\]", fill, layout))
         labels = [int(mark in b.text) for b in page]
         pages.append(([b._replace(text=b.text.replace(mark, "")) for b in page], labels))
     return pages
@@ -254,7 +313,7 @@ def layout_pages(n: int = 500) -> list[tuple[list[Block], list[int]]]:
 
 def extract(html: str | None, field: BlockField) -> str:
     """The main text of one page: its main blocks, joined by a space."""
-    page = list(blocks(html or ""))
+    page = blocks(html or "", field.names)
     return " ".join(b.text for b, main in zip(page, field.label(page), strict=True) if main)
 
 

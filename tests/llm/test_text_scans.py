@@ -4,6 +4,7 @@ import random
 import re
 import string
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -192,3 +193,40 @@ def test_main_text(spark, field):
     rows = spark.createDataFrame([(1, page, "old"), (2, None, "old"), (3, "", "old")], "page_id long, html string, text string")
     found = {r.page_id: r.text for r in extract_main_text(rows, field).collect()}
     assert found[2] == found[3] == "" and re.match("A head", found[1])
+
+
+ARTICLE = "<h1>A head</h1><p>The first paragraph says something.</p><p>The second one adds to it, at some length.</p>"
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>Other</a></li></ul></nav>"
+FOOT = "<div class='comments'><p>Nice one, thanks.</p></div><footer>&copy; X</footer>"
+MAIN = "A head The first paragraph says something. The second one adds to it, at some length."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body class='comments-open sidebar-right'>{MENU}<article>{ARTICLE}</article>{FOOT}</body>",
+        f"<body><form id='page' action='x'>{MENU}<div class='content'>{ARTICLE}</div>{FOOT}</form></body>",
+        f"<body>{MENU}<article class='post category-advert tag-ad'>{ARTICLE}</article>{FOOT}</body>",
+        f"<body><div class='with-sidebar menu-left'>{MENU}<main>{ARTICLE}</main>{FOOT}</div></body>",
+        f"<body>{MENU}<article>{ARTICLE.replace('<p>', '<p data-x=it' + chr(39) + 's>')}</article>{FOOT}</body>",
+        f"<body>{MENU}<article>{ARTICLE.replace('<p>', '<p class=' + chr(34) + 'a' + chr(34) * 2 + '>')}</article>{FOOT}</body>",
+        f"<body>{MENU}<article>{ARTICLE.replace('<p>', '<svg viewBox=x /><p title = ' + chr(34) + 'a > b' + chr(34) + '>')}</article>{FOOT}</body>",
+    ],
+    ids=["body class", "page in a form", "topic classes", "page in a named div", "apostrophe", "stray quote", "quoted bracket"],
+)
+def test_main_text_of_common_layouts(field, page):
+    assert extract(page, field) == MAIN
+
+
+@pytest.mark.parametrize(
+    "piece", ["<div class='c{}'>a", "<p a", "<div>", "</div>", "<a href=\"x", "<b>x</i>", "<!--", "<script>", "&amp"]
+)
+def test_long_odd_pages_take_time_in_proportion(field, piece):
+    def seconds(n):
+        page = "<div>" * n + "".join(piece.format(i) for i in range(n)) + '"'
+        began = time.process_time()
+        extract(page, field)
+        return time.process_time() - began
+
+    # Quadratic time would be 16 times as long.
+    assert min(seconds(32_000) for _ in range(2)) < 9 * max(min(seconds(8_000) for _ in range(3)), 0.02)
