@@ -2,7 +2,7 @@
 
 Documents that share five successive words with a notice are searched for it.
 Their words are read in overlapping windows, each as long as a
-notice and an eighth of it after the last. A window and a notice become a
+notice and at most an eighth of it after the last. A window and a notice become a
 candidate pair if they agree in one of eight one-row MinHash bands over their
 five-word shingles. If a passage holds four fifths of a notice, the nearest
 window has a Jaccard similarity of at least 0.58 with it, so it is missed in
@@ -24,6 +24,7 @@ from orbis.llm.text import joined_words, map_rows, shingle_hashes, table, word_h
 
 SHINGLE = 5
 BANDS = 8
+MAX_STRIDE = 32
 CONTAINMENT = 0.8
 MATCHES = "doc_id bigint, license string, start bigint, end bigint, containment double"
 
@@ -194,7 +195,27 @@ NOTICES = {
     ],
 }
 
+# What the licences are called in a line such as "licensed under the MIT License".
+TITLES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License", "Apache License v2.0"],
+    "MIT": ["MIT License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU General Public License version 2", "GNU GPLv2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License version 3", "GNU GPLv3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "GNU LGPLv3", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "GNU AGPLv3", "AGPLv3"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+}
+for _name, _texts in NOTICES.items():
+    if not _name.startswith("LicenseRef-"):
+        _texts.append(f"SPDX-License-Identifier: {_name}")
+    _texts.extend(f"{lead} the {title}" for title in TITLES.get(_name, []) for lead in ("under", "terms of"))
+
 # Phrases that tell like licences apart: those that a notice has, and those that it hasn't.
+# Of the first, only those count that stand in the notice looked for.
 TELLING = {
     "GPL-2.0": (["gnu general", "version 2"], ["version 2 1"]),
     "GPL-3.0": (["gnu general", "version 3"], []),
@@ -217,74 +238,116 @@ def window_minima(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def stands(phrase: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the words of ``phrase`` stand together in ``passage``."""
+    n = len(phrase)
+    return len(passage) >= n and shingle_hashes(phrase, n)[0] in shingle_hashes(passage, n)
+
+
+def look_up(hashes: np.ndarray, known: dict[int, list[int]]) -> Iterator[tuple[int, int]]:
+    """Each place of ``hashes`` that holds a key of ``known``, with each of the key's numbers."""
+    keys = np.sort(np.fromiter(known, np.uint64))
+    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    for place in np.flatnonzero(keys[at] == hashes).tolist():
+        for number in known[int(hashes[place])]:
+            yield place, number
+
+
 class NoticeIndex:
-    """MinHash bands of the notices, one table for each length of notice."""
+    """MinHash bands of the notices, one table for each length of notice.
+
+    Notices under ``shingle`` words are looked up as runs of their own length.
+    """
 
     def __init__(self, notices: dict[str, list[str]], shingle: int, containment: float):
         self.shingle, self.containment = shingle, containment
-        self.notices = [
-            (name, np.unique(shingle_hashes(word_hashes(plain_words(text)), shingle)), len(plain_words(text)))
-            for name, texts in notices.items()
-            for text in texts
-            if plain_words(text)
-        ]
-        self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *(shingles for _, shingles, _ in self.notices)]))
-        self.telling = {
-            name: [[word_hashes(plain_words(phrase)) for phrase in phrases] for phrases in both]
-            for name, both in TELLING.items()
-        }
+        self.notices: list[tuple[str, np.ndarray, int]] = []
+        self.telling: list[tuple[list[np.ndarray], list[np.ndarray]]] = []
+        # By length and band: the notices with a given smallest hash.
+        self.bands: dict[tuple[int, int], dict[int, list[int]]] = {}
+        # By number of words: the short notices with a given hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
         rng = np.random.default_rng(5)
         self.scramble = rng.integers(1, 1 << 63, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
-        # By length of notice and band: the notices with a given smallest hash.
-        self.bands: dict[tuple[int, int], dict[int, list[int]]] = {}
-        for number, (_, shingles, _) in enumerate(self.notices):
+        for name, text in ((name, text) for name, texts in notices.items() for text in texts):
+            hashes = word_hashes(plain_words(text))
+            shingles, number = np.unique(shingle_hashes(hashes, shingle)), len(self.notices)
+            if not len(shingles):
+                continue
+            self.notices.append((name, shingles, len(hashes)))
+            wanted, unwanted = ([word_hashes(plain_words(p)) for p in phrases] for phrases in TELLING.get(name, ([], [])))
+            self.telling.append(([p for p in wanted if stands(p, hashes)], unwanted))
+            if len(hashes) < shingle:
+                self.short.setdefault(len(hashes), {}).setdefault(int(shingles[0]), []).append(number)
+                continue
             # One band says all about a single shingle.
             for band in range(BANDS if len(shingles) > 1 else 1):
                 key = int((shingles * self.scramble[band]).min())
                 self.bands.setdefault((len(shingles), band), {}).setdefault(key, []).append(number)
+        long = [shingles for _, shingles, n_words in self.notices if n_words >= shingle]
+        self.known = np.unique(np.concatenate([np.empty(0, np.uint64), *long]))
+
+    def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """Triples of a text's number, a notice's and the word of the text where a like window starts.
 
-    def candidates(self, shingles: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a notice's number and the shingle where a like window starts."""
+        Each text is laid out on its own, with a gap behind it as long as the
+        longest notice. So windows reach past the end of a text, where a notice
+        may be cut short, but never into another text, and start at the same
+        words whatever other texts are read along with it.
+        """
         found = set()
+        longest = max((size for size, _ in self.bands), default=0)
+        room = -(-(np.diff(bounds) + longest) // MAX_STRIDE) * MAX_STRIDE
+        starts = np.cumsum([0, *room])
+        shingles, filled = np.zeros(starts[-1], np.uint64), np.zeros(starts[-1], bool)
+        for doc, start in enumerate(starts[:-1].tolist()):
+            own = hashes[bounds[doc] : bounds[doc + 1]]
+            if len(own) >= self.shingle:
+                own = shingle_hashes(own, self.shingle)
+                shingles[start : start + len(own)], filled[start : start + len(own)] = own, True
         for (size, band), known in self.bands.items():
-            if len(shingles) < size:
-                continue
-            stride = max(1, size // 8)
-            minima = window_minima(shingles * self.scramble[band], size)[::stride]
-            keys = np.sort(np.fromiter(known, np.uint64))
-            at = np.minimum(np.searchsorted(keys, minima), len(keys) - 1)
-            for window in np.flatnonzero(keys[at] == minima):
-                found.update((number, int(window) * stride) for number in known[int(minima[window])])
+            stride = min(MAX_STRIDE, 1 << (max(1, size // 8).bit_length() - 1))
+            scrambled = np.where(filled, shingles * self.scramble[band], np.iinfo(np.uint64).max)
+            minima = window_minima(scrambled, size)[::stride]
+            for window, number in look_up(minima, known):
+                doc = int(np.searchsorted(starts, window * stride, "right")) - 1
+                found.add((doc, number, window * stride - int(starts[doc])))
+        for n_words, known in self.short.items():
+            for at, number in look_up(shingle_hashes(hashes, n_words) if len(hashes) >= n_words else hashes[:0], known):
+                doc = int(np.searchsorted(bounds, at, "right")) - 1
+                if at + n_words <= bounds[doc + 1]:
+                    found.add((doc, number, at - int(bounds[doc])))
         return found
 
     def holding(self, group: list[tuple], hashes: np.ndarray, bounds: np.ndarray) -> tuple:
         """The texts of a group that share a shingle with a notice, joined like the group."""
-        shingles = shingle_hashes(hashes, self.shingle)
-        if not len(shingles) or not len(self.known):
-            return [], hashes[:0], bounds[:1]
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        docs = np.unique(np.searchsorted(bounds, np.flatnonzero(self.known[at] == shingles), "right") - 1).tolist()
+        places = [np.empty(0, np.int64)]
+        for n_words, known in [(self.shingle, self.known), *((n, np.sort(np.fromiter(k, np.uint64))) for n, k in self.short.items())]:
+            if len(hashes) >= n_words and len(known):
+                shingles = shingle_hashes(hashes, n_words)
+                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                places.append(np.flatnonzero(known[at] == shingles))
+        docs = np.unique(np.searchsorted(bounds, np.concatenate(places), "right") - 1).tolist()
         own = [hashes[bounds[doc] : bounds[doc + 1]] for doc in docs]
         return [group[doc] for doc in docs], np.concatenate([hashes[:0], *own]), np.cumsum([0, *map(len, own)])
 
-    def fits(self, name: str, passage: np.ndarray) -> bool:
-        """Whether a passage's words are those of this licence and not of one like it."""
-
-        def stands(phrase: np.ndarray) -> bool:
-            n = len(phrase)
-            return len(passage) >= n and shingle_hashes(phrase, n)[0] in shingle_hashes(passage, n)
+    def fits(self, number: int, passage: np.ndarray) -> bool:
+        """Whether a passage's words are those of this notice's licence and not of one like it."""
+        wanted, unwanted = self.telling[number]
+        return all(stands(p, passage) for p in wanted) and not any(stands(p, passage) for p in unwanted)
 
-        wanted, unwanted = self.telling.get(name, ([], []))
-        return all(map(stands, wanted)) and not any(map(stands, unwanted))
-
-    def match(self, number: int, shingles: np.ndarray) -> tuple[int, int, float] | None:
+    def match(self, number: int, words: np.ndarray) -> tuple[int, int, float] | None:
         """First word, end word and containment of a notice in a passage, if it is there."""
         _, wanted, n_words = self.notices[number]
+        size = min(self.shingle, n_words)
+        if len(words) < size:
+            return None
+        shingles = shingle_hashes(words, size)
         inside = np.flatnonzero(np.isin(shingles, wanted))
         share = len(np.unique(shingles[inside])) / len(wanted)
         if share < self.containment:
             return None
-        return int(inside[0]), int(inside[-1]) + min(self.shingle, n_words), share
+        return int(inside[0]), int(inside[-1]) + size, share
 
 
 def find_licenses(
@@ -294,30 +357,30 @@ def find_licenses(
 
     ``start`` and ``end`` are code points, ``containment`` is the share of the
     notice's five-word shingles found. Case, white space and punctuation don't
-    matter; a match reaches to the next white space on both sides. A notice under five words is one shingle. Null and empty texts
-    hold none; repeated rows match alike. Of overlapping matches the longest stays.
+    matter; a match reaches to the next white space on both sides. A notice under
+    five words must stand there whole. Null and empty texts hold none; repeated
+    rows match alike, and other texts change nothing. Of overlapping matches the
+    longest stays. An SPDX line gives the first licence it names.
     """
     index = NoticeIndex(notices, SHINGLE, containment)
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
         for group, hashes, bounds in (index.holding(*joined) for joined in joined_words(rows, split=plain_words)):
-            shingles = shingle_hashes(hashes, SHINGLE)
-            found: dict[int, list[tuple]] = {}
-            for number, at in index.candidates(shingles):
-                name, wanted, _ = index.notices[number]
-                reach = len(wanted) // 8
-                for doc in {int(np.searchsorted(bounds, p, "right")) - 1 for p in (at, at + len(wanted) - 1)}:
-                    first, last = int(bounds[doc]), int(bounds[doc + 1])
-                    low = max(first, at - reach)
-                    own = shingle_hashes(hashes[low : min(last, at + len(wanted) + reach + SHINGLE - 1)], SHINGLE)
-                    if match := index.match(number, own):
-                        start, end, share = match
-                        start, end = low + start - first, min(low + end, last) - first
-                        # A telling word may stand just beyond the last shingle in common.
-                        beside = slice(max(first, first + start - SHINGLE), min(last, first + end + SHINGLE))
-                        if not index.fits(name, hashes[beside]):
-                            continue
-                        found.setdefault(doc, []).append((start - end, -share, start, end, name))
+            found: dict[int, set[tuple]] = {}
+            for doc, number, at in index.candidates(hashes, bounds):
+                name, wanted, n_words = index.notices[number]
+                own = hashes[bounds[doc] : bounds[doc + 1]]
+                if n_words < SHINGLE:
+                    low, high = at, at + n_words
+                else:
+                    reach = len(wanted) // 8
+                    low, high = max(0, at - reach), at + len(wanted) + reach + SHINGLE - 1
+                if match := index.match(number, own[low:high]):
+                    start, end, share = match
+                    start, end = low + start, low + end
+                    # A telling word may stand just beyond the last shingle in common.
+                    if index.fits(number, own[max(0, start - SHINGLE) : end + SHINGLE]):
+                        found.setdefault(doc, set()).add((start - end, -share, start, end, name))
             for doc, matches in found.items():
                 doc_id, text = group[doc]
                 places, kept = plain_word_spans(text), []

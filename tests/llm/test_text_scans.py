@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from orbis.llm.decontaminate import best_passage, find_benchmark
-from orbis.llm.licenses import NOTICES, find_licenses
+from orbis.llm.licenses import NOTICES, find_licenses, plain_words
 from orbis.llm.main_text import BlockField, extract, extract_main_text, layout_pages
 from orbis.llm.secret_scan import find_spans, redact, scan_secrets
 
@@ -57,6 +57,50 @@ def test_licences_in_comments_and_like_licences(spark):
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(want))
 
 
+def test_licences_equal_a_full_scan_alone_and_together(spark):
+    """Notices cut short at either end of a text, against the containment in every window."""
+    cut = []
+    for name in ("ISC", "MIT", "Apache-2.0", "BSD-2-Clause", "Unlicense"):
+        text = max(NOTICES[name], key=len)
+        words = text.split()
+        for share in (0.5, 0.7, 0.86, 0.9, 0.95):
+            n = round(len(words) * share)
+            cut += [(name, text, " ".join(words[:n])), (name, text, prose(30) + " " + " ".join(words[:n]))]
+            cut += [(name, text, " ".join(words[-n:])), (name, text, " ".join(words[-n:]) + " " + prose(30))]
+
+    def shingles(text):
+        words = plain_words(text)
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    want = {i for i, (_, notice, text) in enumerate(cut) if len(shingles(notice) & shingles(text)) >= 0.8 * len(shingles(notice))}
+    rows = [(i, text) for i, (_, _, text) in enumerate(cut)]
+    only = {name: [max(NOTICES[name], key=len)] for name, _, _ in cut}
+    found = []
+    for parts in (1, len(rows)):
+        frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts, "doc_id")
+        found.append(sorted(map(tuple, find_licenses(frame, only).collect())))
+    assert found[0] == found[1]
+    assert [(doc, name) for doc, name, *_ in found[0]] == [(i, cut[i][0]) for i in sorted(want)]
+
+
+def test_one_line_licences(spark):
+    want = {
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "// SPDX-License-Identifier: MIT\nint x;": "MIT",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "This package is licensed under the MIT license.": "MIT",
+        "licensed under the MIT License": "MIT",
+        "distributed under the terms of the GNU General Public License version 2": "GPL-2.0",
+        "It is available under the BSD 3-Clause License, see below": "BSD-3-Clause",
+        "under the MIT rules a license is due": None,
+        "SPDX-License-Identifier:": None,
+    }
+    found = find_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, name in enumerate(want.values()) if name}
+    own = find_licenses(spark.createDataFrame([(1, "a Free Beer licence b"), (2, "free"), (3, "beer")], "doc_id long, text string"), {"Beer": ["free beer"]})
+    assert [(r.doc_id, r.start, r.end) for r in own.collect()] == [(1, 2, 11)]
+
+
 def edits(a, b):
     cost = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
