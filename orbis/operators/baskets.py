@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbis.operators.ordering import top_n_per_group
+
 # Baskets compared in one matrix product.
 BLOCK = 2048
 
@@ -66,3 +68,22 @@ def basket_rules(purchases: DataFrame, min_percent: float = 1.0) -> DataFrame:
             (n * F.lit(total) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
         )
     )
+
+
+def recommend_products(purchases: DataFrame, rules: DataFrame, n: int = 5) -> DataFrame:
+    """Up to ``n`` products for each customer, from ``rules`` on the products they have.
+
+    ``customer_id, rank, product_id, confidence``. A product suggested by several
+    rules has the highest confidence of them; ties go to the product that is last
+    in byte order. Products that the customer has are left out, and customers
+    without suggestions have no rows.
+    """
+    owned = purchases.where("customer_id is not null").select("customer_id", "product_id").distinct()
+    suggested = (
+        owned.join(rules.select("product_id", "other_product_id", "confidence"), "product_id")
+        .groupBy("customer_id", F.col("other_product_id").alias("product_id"))
+        .agg(F.max("confidence").alias("confidence"))
+        .join(owned, ["customer_id", "product_id"], "left_anti")
+    )
+    best = [F.col("confidence").desc(), F.col("product_id").desc()]
+    return top_n_per_group(suggested, ["customer_id"], n, best).select("customer_id", "rank", "product_id", "confidence")

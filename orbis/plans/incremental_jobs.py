@@ -1,9 +1,13 @@
-"""Incremental popularity over daily batches of the invoice feed."""
+"""Popularity from stored state: kept current by daily batches, and for any range of dates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orbis.operators.daily_buyers import add_daily_buyers, buyers_in_ranges
 from orbis.operators.incremental import PopularityStore
 from orbis.session import new_run_dir
 from orbis.sources.tables import load_table
@@ -33,3 +37,30 @@ WITH p AS (SELECT product_id, customer_id, min(CAST(loaded_at AS DATE)) AS first
            GROUP BY 1, 2)
 SELECT product_id, count(*) AS popularity, max(first_date) AS last_date FROM p GROUP BY 1
 """
+
+
+# A year, a part of it across month ends, a week and a day.
+DATE_RANGES = [
+    (date(2026, 1, 1), date(2026, 12, 31)),
+    (date(2026, 3, 20), date(2026, 7, 10)),
+    (date(2026, 11, 23), date(2026, 11, 29)),
+    (date(2026, 6, 15), date(2026, 6, 15)),
+]
+
+
+def popularity_date_range(
+    spark: SparkSession,
+    tables_dir: str,
+    ranges: Sequence[tuple[date, date]] = DATE_RANGES,
+    summary_path: str | None = None,
+) -> DataFrame:
+    """Estimated buyers per product in each range of invoice dates.
+
+    The invoices are read once, into daily summaries at ``summary_path`` or a
+    fresh folder under the checkpoint root. For other ranges, hand the stored
+    summaries to :func:`~orbis.operators.daily_buyers.buyers_in_ranges`.
+    """
+    daily = add_daily_buyers(
+        load_table(spark, tables_dir, "invoice_lines"), summary_path or new_run_dir(spark, "daily-buyers")
+    )
+    return buyers_in_ranges(daily, ranges)

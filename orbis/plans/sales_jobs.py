@@ -1,11 +1,11 @@
-"""Sales reports over the invoice feed: baskets, months and returning customers."""
+"""Sales reports over the invoice feed: baskets, recommendations, months, returns and returning customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbis.operators import baskets
+from orbis.operators import baskets, returns
 from orbis.sources.tables import load_table
 
 
@@ -28,6 +28,40 @@ WHERE 100 * p.n_baskets >= total.n
 """
 
 
+def recommend_products(spark: SparkSession, tables_dir: str, min_percent: float = 1.0, n: int = 5) -> DataFrame:
+    """Up to five products for every customer, of those bought together with what they have."""
+    bought = load_table(spark, tables_dir, "invoice_lines").where("quantity > 0")
+    return baskets.recommend_products(bought, baskets.basket_rules(bought, min_percent), n)
+
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH rules AS ({BASKET_RULES_SQL}),
+owned AS (SELECT DISTINCT customer_id, product_id FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL),
+suggested AS (SELECT customer_id, r.other_product_id AS product_id, max(confidence) AS confidence
+              FROM owned JOIN rules r USING (product_id) GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, product_id DESC) AS INT) AS rank,
+       product_id, confidence
+FROM suggested ANTI JOIN owned USING (customer_id, product_id) QUALIFY rank <= 5
+"""
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every return with the purchase it most likely takes back."""
+    return returns.match_returns(load_table(spark, tables_dir, "invoice_lines"))
+
+
+MATCH_RETURNS_SQL = """
+WITH known AS (SELECT * FROM invoice_lines WHERE customer_id IS NOT NULL),
+returned AS (SELECT DISTINCT transaction_id, product_id, customer_id, invoice_ts FROM known WHERE quantity < 0),
+pairs AS (SELECT r.*, max((p.invoice_ts, p.transaction_id)) AS purchase
+          FROM returned r LEFT JOIN known p ON p.quantity > 0 AND p.product_id = r.product_id
+               AND p.customer_id = r.customer_id AND p.invoice_ts < r.invoice_ts
+          GROUP BY r.transaction_id, r.product_id, r.customer_id, r.invoice_ts)
+SELECT transaction_id, product_id, customer_id, invoice_ts, purchase[2] AS purchase_transaction_id, purchase[1] AS purchase_ts
+FROM pairs
+"""
+
+
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value sold and returned and number of transactions, per month and country and per month.
 
