@@ -248,6 +248,15 @@ def _solution_centers(solution: DataFrame) -> Centers:
     return collect_centers(solution, id_col="point_id")
 
 
+def coreset_centers(points: DataFrame, k: int, z: int, n_buckets: int, dim: int) -> Centers:
+    """The centers of two-round coreset k-center on a point table."""
+    coreset, solution = coreset_solution(points, k, z, n_buckets, dim)
+    centers = _solution_centers(solution)
+    solution.unpersist()
+    coreset.unpersist()
+    return centers
+
+
 def coreset_kcenter_report(
     spark: SparkSession,
     tables_dir: str,
@@ -332,16 +341,16 @@ def flag_outliers(
     spark: SparkSession, tables_dir: str, k: int = 5, z: int = 10, n_buckets: int = 8
 ) -> DataFrame:
     """The z pickups farthest from every center of the coreset solution."""
-    points, _, solution = _pickup_solution(spark, tables_dir, k, z, n_buckets)
-    return geo.farthest_points(points, _solution_centers(solution), z)
+    points = valid_pickups(spark, tables_dir)
+    return geo.farthest_points(points, coreset_centers(points, k, z, n_buckets, PICKUP_DIM), z)
 
 
 def assign_clusters(
     spark: SparkSession, tables_dir: str, k: int = 5, z: int = 10, n_buckets: int = 8
 ) -> DataFrame:
     """Every valid pickup labelled with its nearest solution center."""
-    points, _, solution = _pickup_solution(spark, tables_dir, k, z, n_buckets)
-    centers = _solution_centers(solution)
+    points = valid_pickups(spark, tables_dir)
+    centers = coreset_centers(points, k, z, n_buckets, PICKUP_DIM)
     ids = spark.createDataFrame(
         list(zip(centers.ranks, centers.point_ids)), "center_rank int, center_point_id bigint"
     )
@@ -354,8 +363,8 @@ def cluster_summary(
     spark: SparkSession, tables_dir: str, k: int = 5, z: int = 10, n_buckets: int = 8
 ) -> DataFrame:
     """Size and reach of each cluster of the coreset solution."""
-    points, _, solution = _pickup_solution(spark, tables_dir, k, z, n_buckets)
-    centers = _solution_centers(solution)
+    points = valid_pickups(spark, tables_dir)
+    centers = coreset_centers(points, k, z, n_buckets, PICKUP_DIM)
     ids = spark.createDataFrame(
         list(zip(centers.ranks, centers.point_ids)), "center_rank int, point_id bigint"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def pickup_points(pickups: DataFrame) -> DataFrame:
-    """Valid pickups as planar points ``[lat, lon]`` with unit weight.
+def pickup_points(pickups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid pickups as planar points ``[lat, lon]`` with unit weight, and the columns ``keep``.
 
     A pickup is valid when both coordinates are present.
     """
@@ -24,6 +26,7 @@ def pickup_points(pickups: DataFrame) -> DataFrame:
         "point_id",
         F.array(F.col("lat").cast("double"), F.col("lon").cast("double")).alias("coords"),
         F.lit(1).cast("long").alias("weight"),
+        *keep,
     )
 
 
