@@ -68,3 +68,18 @@ def test_monthly_centers_after_a_restart(spark, sf0001, scratch_dir):
     for _ in range(2):
         store.catch_up(points, 2)
         assert sorted(store.solutions().collect()) == whole
+
+
+def test_clusters_and_outliers_of_one_solution(spark, sf0001):
+    centers = kcenter_jobs.coreset_kcenter(spark, sf0001).orderBy("center_rank").collect()
+    points = pickup_points(spark.read.parquet(f"{sf0001}/pickups.parquet")).collect()
+    coords = {r.point_id: r.coords for r in points}
+    rank, distance = nearest(list(coords.values()), [coords[c.point_id] for c in centers])
+    want = {p: (int(c), centers[c].point_id, pytest.approx(d)) for p, c, d in zip(coords, rank, distance)}
+    found = kcenter_jobs.assign_clusters(spark, sf0001).collect()
+    assert {r.point_id: (r.center_rank, r.center_point_id, r.distance) for r in found} == want
+    far = sorted(zip(-distance, coords))[:10]
+    flagged = kcenter_jobs.flag_outliers(spark, sf0001).orderBy("rank").collect()
+    assert [r.point_id for r in flagged] == [p for _, p in far]
+    sizes = {r.center_rank: (r.n_points, r.max_distance) for r in kcenter_jobs.cluster_summary(spark, sf0001).collect()}
+    assert sizes == {i: (int((rank == i).sum()), pytest.approx(distance[rank == i].max())) for i in range(len(centers))}
