@@ -337,6 +337,22 @@ def coreset_bucket_sweep(
     )
 
 
+def coreset_accuracy_ratio(
+    spark: SparkSession, tables_dir: str, bucket_counts=(1, 2, 4, 8, 16), k: int = 5, z: int = 10
+) -> DataFrame:
+    """What the coreset costs in accuracy: its objective over that of the sequential search."""
+    points = valid_pickups(spark, tables_dir).persist()
+    sequential = _objective(points, _centers_of(radius_search(points, PICKUP_DIM, k, z, 0.0)), z)
+    rows = []
+    for n_buckets in bucket_counts:
+        objective = _objective(points, coreset_centers(points, k, z, n_buckets, PICKUP_DIM), z)
+        rows.append((n_buckets, objective, sequential, objective / sequential if sequential else None))
+    points.unpersist()
+    return spark.createDataFrame(
+        rows, "n_buckets int, coreset_objective double, sequential_objective double, ratio double"
+    )
+
+
 def flag_outliers(
     spark: SparkSession, tables_dir: str, k: int = 5, z: int = 10, n_buckets: int = 8
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orbis.operators import kcenter_local as local
 from orbis.operators.monthly_kcenter import CoresetStore
 from orbis.plans import kcenter_jobs, segment_jobs
 from orbis.sources.tables import pickup_points
@@ -83,3 +84,13 @@ def test_clusters_and_outliers_of_one_solution(spark, sf0001):
     assert [r.point_id for r in flagged] == [p for _, p in far]
     sizes = {r.center_rank: (r.n_points, r.max_distance) for r in kcenter_jobs.cluster_summary(spark, sf0001).collect()}
     assert sizes == {i: (int((rank == i).sum()), pytest.approx(distance[rank == i].max())) for i in range(len(centers))}
+
+
+def test_coreset_against_sequential_search(spark, sf0001):
+    points = pickup_points(spark.read.parquet(f"{sf0001}/pickups.parquet")).orderBy("point_id").collect()
+    coords = np.array([r.coords for r in points])
+    steps = local.radius_search(coords, np.ones(len(coords), np.int64), 5, 10, 0.0)[-1].cover.steps
+    sequential = np.sort(nearest(coords, coords[[s.index for s in steps]])[1])[-11]
+    (found,) = kcenter_jobs.coreset_accuracy_ratio(spark, sf0001, bucket_counts=(8,)).collect()
+    assert found.n_buckets == 8 and found.sequential_objective == pytest.approx(sequential)
+    assert found.ratio == found.coreset_objective / found.sequential_objective
