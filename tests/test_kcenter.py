@@ -89,6 +89,30 @@ def test_distributed_search_equals_in_task_search(spark, dim):
     assert [s.ball_weight for s in got[-1].steps] == [s.ball_weight for s in want[-1].cover.steps]
 
 
+@pytest.mark.parametrize("dim", [2, 5])
+def test_search_over_many_blocks_weighs_few_balls(spark, monkeypatch, dim):
+    """One group over several blocks: the greedy choice, without a ball around every point at every step."""
+    X, w = _random_points(dim, 6000, dim)
+    weighed, weigh = [], kcenter.weigh
+    monkeypatch.setattr(kcenter, "weigh", lambda blocks, batches, d: weighed.extend(len(b.at) for b in batches) or weigh(blocks, batches, d))
+    got = radius_search(_points(spark, [tuple(x) for x in X], list(w)), dim, 4, 6, 0.0)
+    want = local.radius_search(X, w, 4, 6, 0.0)
+    assert [(g.radius, g.uncovered_weight) for g in got] == [(g.radius, g.cover.uncovered_weight) for g in want]
+    for g, expected in zip(got, want):
+        assert [(s.order_id, s.ball_weight) for s in g.steps] == [(s.index, s.ball_weight) for s in expected.cover.steps]
+    assert sum(weighed) < len(X) * sum(len(g.steps) for g in got)
+
+
+def test_ball_sums_equal_the_sums_over_all_distances():
+    rng = np.random.default_rng(5)
+    for dim in (2, 8):
+        X, w = np.round(rng.normal(0, 1, (900, dim)), 1), rng.integers(0, 5, 900)
+        for radius in (0.0, 0.5, 2.0, 100.0):
+            want = [w[local.distances_to(X, x) <= radius].sum() for x in X]
+            limits = np.full(len(X), local.squared_limit(radius))
+            assert local.ball_sums(X, w, X, limits).tolist() == want
+
+
 def test_duplicate_seeds_terminate_and_reseed(spark):
     coords = [(0.0, 0.0)] * 4 + [(1.0, 0.0), (5.0, 5.0), (9.0, 9.0)]
     guesses = radius_search(_points(spark, coords), 2, 1, 0, 0.0)
