@@ -203,3 +203,17 @@ def test_report_law_objective_within_three_radii(spark, sf0001):
         spark.read.parquet(f"{sf0001}/pickups.parquet").where(F.col("lat").isNotNull()), 1
     ).count()
     assert sum(r["n_points"] for r in summary) == n
+
+
+def test_ball_sums_tell_points_beside_the_surface():
+    """Points whose distances from a center differ in the last digits only, near and far from the origin."""
+    turns = np.linspace(0, 2 * np.pi, 700)
+    for dim, middle, size in ((2, 0.0, 1e-120), (2, 40.0, 1e-3), (5, 1e6, 10.0)):
+        X = np.full((701, dim), middle)
+        X[1:, 0] += size * np.cos(turns)
+        X[1:, 1] += size * np.sin(turns)
+        w = np.arange(701) << 40
+        for radius in np.unique(local.distances_to(X, X[0]))[::3]:
+            limits = np.full(3, local.squared_limit(radius))
+            want = [w[local.distances_to(X, x) <= radius].sum() for x in X[:3]]
+            assert local.ball_sums(X, w, X[:3], limits).tolist() == want
