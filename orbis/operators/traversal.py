@@ -11,19 +11,24 @@ bucket is ever gathered into one task.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from orbis.operators.centers import NEAREST
 from orbis.operators.kcenter_local import distances_to, nearest_of, point_matrix
 from orbis.operators.ordering import top_n_per_group, with_position
 
-# Locations that a pass returns per bucket.
+# Functions of this module run inside Python workers, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Locations that each task of a pass returns per bucket.
 CANDIDATES = 512
 
 CENTERS = "bucket int, center_rank int, point_id bigint, coords array<double>, selection_distance double"
@@ -42,23 +47,68 @@ class Traversal:
     passes: int
 
 
-def _near(locations: DataFrame, chosen: dict[int, list[tuple]]) -> DataFrame:
-    """``locations`` with ``near``: distance and rank of the nearest center of their bucket.
+def _buckets_and_points(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each bucket that has rows of ``batch``, which rows they are, and their points."""
+    bucket, X = batch["bucket"], point_matrix(batch["coords"])
+    of = bucket.flatten() if pa.types.is_list(bucket.type) else bucket
+    of = of.to_numpy(zero_copy_only=False).reshape(len(X), -1)
+    for number in np.unique(of).tolist():
+        rows = np.flatnonzero((of == number).any(1))
+        yield number, rows, X[rows]
+
+
+def _farthest(locations: DataFrame, chosen: dict[int, list[tuple]], active: list[int]) -> DataFrame:
+    """``bucket, point_id, coords, distance``: each task's farthest locations from the centers of their bucket."""
+    sets = {bucket: np.array([coords for _, coords, _ in chosen[bucket]], dtype=float) for bucket in active}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple] = {}
+        for batch in batches:
+            ids = batch["point_id"].to_numpy()
+            for bucket, rows, X in _buckets_and_points(batch):
+                if bucket not in sets:
+                    continue
+                found = nearest_of(X, sets[bucket])[0], ids[rows], X
+                if bucket in held:
+                    found = tuple(map(np.concatenate, zip(held[bucket], found)))
+                best = np.lexsort((found[1], -found[0]))[:CANDIDATES]
+                held[bucket] = tuple(column[best] for column in found)
+        for bucket, (distance, own, X) in held.items():
+            columns = [pa.array(np.full(len(own), bucket, np.int32)), pa.array(own), pa.array(X.tolist()), pa.array(distance)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "point_id", "coords", "distance"])
+
+    schema = "bucket int, point_id bigint, coords array<double>, distance double"
+    return locations.select("bucket", F.col("point_id").cast("long"), "coords").mapInArrow(find, schema)
+
+
+def _nearest_weights(locations: DataFrame, chosen: dict[int, list[tuple]], sizes: Sequence[int]) -> DataFrame:
+    """``size, bucket, center_rank, weight``: the weight nearest to each of a bucket's first ``size`` centers.
 
     The earlier center wins among equally near ones.
     """
     sets = {bucket: np.array([coords for _, coords, _ in found], dtype=float) for bucket, found in chosen.items()}
 
-    @F.arrow_udf(NEAREST)
-    def find(buckets: pa.Array, points: pa.Array) -> pa.Array:
-        of, X = buckets.to_numpy(zero_copy_only=False), point_matrix(points)
-        distance, rank = np.zeros(len(X)), np.zeros(len(X), np.int32)
-        for bucket in np.unique(of):
-            own = of == bucket
-            distance[own], rank[own] = nearest_of(X[own], sets[int(bucket)])
-        return pa.StructArray.from_arrays([pa.array(distance), pa.array(rank)], ["distance", "center_rank"])
-
-    return locations.withColumn("near", find("bucket", "coords"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {(size, bucket): np.zeros(min(size, len(centers)), np.int64) for size in sizes for bucket, centers in sets.items()}
+        for batch in batches:
+            weights = batch["weight"].to_numpy()
+            for bucket, rows, X in _buckets_and_points(batch):
+                near, owner = np.full(len(X), np.inf), np.zeros(len(X), np.int64)
+                done = 0
+                for size in sorted(sizes):
+                    for rank in range(done, min(size, len(sets[bucket]))):
+                        distance = distances_to(X, sets[bucket][rank])
+                        closer = distance < near
+                        near[closer], owner[closer] = distance[closer], rank
+                        done = rank + 1
+                    np.add.at(totals[size, bucket], owner, weights[rows])
+        for (size, bucket), sums in totals.items():
+            n = len(sums)
+            columns = [np.full(n, size, np.int32), np.full(n, bucket, np.int32), np.arange(n, dtype=np.int32), sums]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["size", "bucket", "center_rank", "weight"])
+
+    sums = locations.select("bucket", "coords", "weight").mapInArrow(add, "size int, bucket int, center_rank int, weight bigint")
+    return sums.groupBy("size", "bucket", "center_rank").agg(F.sum("weight").alias("weight"))
 
 
 def _choose(candidates: list[Row], chosen: list[tuple], m: int) -> bool:
@@ -87,19 +137,23 @@ def farthest_first_traversal(
     The first center of a bucket is its lowest ``point_id``; a bucket stops
     early once every point is at distance 0 from a chosen one, so no
     location is chosen twice. Among equally far points the lowest id wins.
+    ``bucket_col`` may hold an array of buckets, all of which have the point;
+    every point names equally many.
     """
     if m < 1:
         raise ValueError("m must be >= 1")
     spark = points.sparkSession
     bucket = F.col(bucket_col) if bucket_col else F.lit(0)
+    several = bucket_col is not None and isinstance(points.schema[bucket_col].dataType, ArrayType)
     weight = F.coalesce("weight", F.lit(1)) if "weight" in points.columns else F.lit(1)
     locations = (
-        points.select(bucket.cast("int").alias("bucket"), "point_id", "coords", weight.alias("weight"))
+        points.select(bucket.cast("array<int>" if several else "int").alias("bucket"), "point_id", "coords", weight.alias("weight"))
         .groupBy("bucket", "coords")
         .agg(F.min("point_id").alias("point_id"), F.sum("weight").cast("long").alias("weight"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    first = locations.groupBy("bucket").agg(F.min(F.struct("point_id", "coords")).alias("first")).collect()
+    single = F.explode("bucket") if several else F.col("bucket")
+    first = locations.select(single.alias("bucket"), "point_id", "coords").groupBy("bucket").agg(F.min(F.struct("point_id", "coords")).alias("first")).collect()
     chosen = {r["bucket"]: [(r["first"]["point_id"], r["first"]["coords"], None)] for r in first}
 
     def centers() -> DataFrame:
@@ -110,9 +164,7 @@ def farthest_first_traversal(
     passes = 1
     order = [F.col("distance").desc(), F.col("point_id").asc()]
     while active:
-        far = _near(locations.where(F.col("bucket").isin(active)), chosen).select(
-            "bucket", "point_id", "coords", F.col("near.distance").alias("distance")
-        )
+        far = _farthest(locations, chosen, active)
         found: dict[int, list[Row]] = {}
         for row in top_n_per_group(far, ["bucket"], CANDIDATES, order).orderBy("bucket", "rank").collect():
             found.setdefault(row["bucket"], []).append(row)
@@ -135,28 +187,16 @@ def farthest_first_by_bucket(points: DataFrame, m: int, dim: int | None = None)
     return t.centers.select("bucket", "center_rank", "point_id")
 
 
-def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
-    """Per bucket, ``m`` farthest-first points weighted by their nearest points.
+def weighted_coresets(points: DataFrame, sizes: Sequence[int], dim: int | None = None) -> DataFrame:
+    """The :func:`weighted_coreset` of each of ``sizes``, with its ``size``, from one traversal.
 
-    ``bucket, center_rank, point_id, coords, weight``; each point counts
-    toward its nearest chosen point of its bucket, the earlier choice on
-    ties, so the weights of a bucket sum to its weight.
+    The centers of a smaller coreset are the first ones of a larger.
     """
-    t = farthest_first_traversal(points, m, dim, bucket_col="bucket")
-    weights = (
-        _near(t.locations, t.chosen)
-        .groupBy("bucket", F.col("near.center_rank").alias("center_rank"))
-        .agg(F.sum("weight").cast("long").alias("weight"))
-    )
+    t = farthest_first_traversal(points, max(sizes), dim, bucket_col="bucket")
     out = (
-        t.centers.join(weights, ["bucket", "center_rank"], "left")
-        .select(
-            "bucket",
-            "center_rank",
-            "point_id",
-            "coords",
-            F.coalesce("weight", F.lit(0)).cast("long").alias("weight"),
-        )
+        _nearest_weights(t.locations, t.chosen, sorted(set(sizes)))
+        .join(F.broadcast(t.centers), ["bucket", "center_rank"])
+        .select("size", "bucket", "center_rank", "point_id", "coords", "weight")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     out.count()
@@ -164,15 +204,30 @@ def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataF
     return out
 
 
+def weighted_coreset(points: DataFrame, m: int, dim: int | None = None) -> DataFrame:
+    """Per bucket, ``m`` farthest-first points weighted by their nearest points.
+
+    ``bucket, center_rank, point_id, coords, weight``; each point counts
+    toward its nearest chosen point of its bucket, the earlier choice on
+    ties, so the weights of a bucket sum to its weight.
+    """
+    return weighted_coresets(points, [m], dim).drop("size")
+
+
 def merge_coresets(*coresets: DataFrame) -> DataFrame:
     """Bag union of coresets ordered by (input, bucket, center_rank), renumbered.
 
     ``coreset_id, bucket, source_id, coords, weight``; duplicates stay.
     """
+    return numbered_coresets(*coresets).drop("input")
+
+
+def numbered_coresets(*coresets: DataFrame) -> DataFrame:
+    """:func:`merge_coresets` with ``input``, the place of a row's coreset among ``coresets``."""
     tagged = None
     for i, c in enumerate(coresets):
         part = c.select(
-            F.lit(i).alias("_input"),
+            F.lit(i).alias("input"),
             "bucket",
             "center_rank",
             F.col("point_id").alias("source_id"),
@@ -180,9 +235,10 @@ def merge_coresets(*coresets: DataFrame) -> DataFrame:
             "weight",
         )
         tagged = part if tagged is None else tagged.unionByName(part)
-    order = [F.col("_input").asc(), F.col("bucket").asc(), F.col("center_rank").asc()]
+    order = [F.col("input").asc(), F.col("bucket").asc(), F.col("center_rank").asc()]
     numbered = with_position(tagged, order, "_pos")
     return numbered.select(
+        "input",
         (F.col("_pos") - 1).cast("long").alias("coreset_id"),
         "bucket",
         "source_id",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +17,7 @@ from orbis.operators import traversal as trav
 from orbis.operators.centers import Centers, collect_centers
 from orbis.operators.kcenter import GuessResult, radius_search, search_groups
 from orbis.operators.kcenter import greedy_cover as distributed_greedy_cover
+from orbis.operators.ordering import top_n_per_group
 from orbis.plans.geometry_jobs import FEATURE_DIM, PICKUP_DIM, valid_features, valid_pickups
 from orbis.sources.point_text import parse_point_lines, with_dimension_check
 from orbis.sources.sinks import report_table, side_table_path
@@ -182,16 +186,18 @@ SOLUTION_SCHEMA = (
 )
 
 
-def _solve_coreset(k: int, z: int, alpha: float):
+def _solve_coreset(ks: Sequence[int], z: int, alpha: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        number = int(pdf["input"].iloc[0])
         pdf = pdf.sort_values("coreset_id")
         X = np.array([np.asarray(c, dtype=float) for c in pdf["coords"]])
         w = pdf["weight"].to_numpy(dtype=np.int64)
-        guesses = local.radius_search(X, w, k, z, alpha)
+        guesses = local.radius_search(X, w, ks[number], z, alpha)
         last = guesses[-1]
         src = pdf["source_id"].to_numpy()
         return pd.DataFrame(
             {
+                "input": np.int32(number),
                 "center_rank": np.arange(len(last.cover.steps), dtype=np.int32),
                 "point_id": [int(src[s.index]) for s in last.cover.steps],
                 "coords": [list(map(float, X[s.index])) for s in last.cover.steps],
@@ -204,17 +210,18 @@ def _solve_coreset(k: int, z: int, alpha: float):
     return solve
 
 
-def solve_on_coreset(coreset: DataFrame, k: int, z: int, alpha: float = 2.0) -> DataFrame:
-    """Round two: the radius search on a gathered coreset.
+def solve_coresets(coresets: DataFrame, ks: Sequence[int], z: int, alpha: float = 2.0) -> DataFrame:
+    """Round two: the radius search on each gathered coreset, with ``ks[input]`` centers.
 
     A coreset has at most buckets x (k+z+1) rows, a bound set by the
     parameters and not by the data, so one task solves it.
     """
-    return (
-        coreset.withColumn("_all", F.lit(0))
-        .groupBy("_all")
-        .applyInPandas(_solve_coreset(k, z, alpha), SOLUTION_SCHEMA)
-    )
+    return coresets.groupBy("input").applyInPandas(_solve_coreset(ks, z, alpha), f"input int, {SOLUTION_SCHEMA}")
+
+
+def solve_on_coreset(coreset: DataFrame, k: int, z: int, alpha: float = 2.0) -> DataFrame:
+    """Round two on one gathered coreset."""
+    return solve_coresets(coreset.withColumn("input", F.lit(0)), [k], z, alpha).drop("input")
 
 
 def coreset_solution(
@@ -295,6 +302,54 @@ def coreset_kcenter_report(
     return report_table(report, "coreset_kcenter_report", output_path)
 
 
+@dataclass
+class CoresetResult:
+    """What coreset k-center gives for one ``k`` and bucket count."""
+
+    coreset_rows: int = 0
+    n_centers: int = 0
+    final_radius: float = 0.0
+    n_guesses: int = 0
+    objective: float = 0.0
+
+
+def coreset_results(
+    points: DataFrame, ks: Sequence[int], z: int, bucket_counts: Sequence[int], dim: int, alpha: float = 2.0
+) -> dict[tuple[int, int], CoresetResult]:
+    """Two-round coreset k-center for every ``(k, bucket count)``.
+
+    All of them share each pass over the points: one traversal gives the coresets
+    of all sizes and bucket counts, and one pass measures all objectives.
+    """
+    for k in ks:
+        local.check_parameters(k, z, alpha)
+    if min(bucket_counts) < 1:
+        raise ValueError("the number of buckets must be >= 1")
+    # The buckets of each count are numbered on from those of the count before.
+    firsts = dict(zip(bucket_counts, np.cumsum([0, *bucket_counts]).tolist()))
+    buckets = [F.pmod("point_id", F.lit(n)) + first for n, first in firsts.items()]
+    found = trav.weighted_coresets(points.withColumn("bucket", F.array(*buckets)), [k + z + 1 for k in ks], dim)
+    problems = [(k, n) for k in ks for n in firsts]
+    parts = [found.where((F.col("size") == k + z + 1) & F.col("bucket").between(firsts[n], firsts[n] + n - 1)) for k, n in problems]
+    coresets = trav.numbered_coresets(*parts).persist()
+    results = {problem: CoresetResult() for problem in problems}
+    for r in coresets.groupBy("input").count().collect():
+        results[problems[r["input"]]].coreset_rows = r["count"]
+    centers: dict[int, list] = {}
+    for r in solve_coresets(coresets, [k for k, _ in problems], z, alpha).orderBy("input", "center_rank").collect():
+        result = results[problems[r["input"]]]
+        result.final_radius, result.n_guesses = r["final_radius"], r["n_guesses"]
+        centers.setdefault(r["input"], []).append(r["coords"])
+    far = geo.farthest_by_set(points, {i: np.array(coords) for i, coords in centers.items()}, z + 1)
+    for r in top_n_per_group(far, ["set_id"], z + 1, [F.desc("distance"), F.asc("point_id")]).where(F.col("rank") == z + 1).collect():
+        results[problems[r["set_id"]]].objective = r["distance"]
+    for i, coords in centers.items():
+        results[problems[i]].n_centers = len(coords)
+    coresets.unpersist()
+    found.unpersist()
+    return results
+
+
 def kcenter_sweep(
     spark: SparkSession, tables_dir: str, ks=tuple(range(1, 11)), z: int = 10, n_buckets: int = 8
 ) -> DataFrame:
@@ -319,19 +374,8 @@ def coreset_bucket_sweep(
     spark: SparkSession, tables_dir: str, k: int = 5, z: int = 10, buckets=(1, 2, 4, 8, 16)
 ) -> DataFrame:
     """Coreset k-center for several bucket counts: coreset size and quality."""
-    points = valid_pickups(spark, tables_dir).persist()
-    rows = []
-    for n_buckets in buckets:
-        coreset, solution = coreset_solution(points, k, z, n_buckets, PICKUP_DIM)
-        centers = _solution_centers(solution)
-        first = solution.select("final_radius", "n_guesses").limit(1).collect()
-        final, ng = (first[0][0], first[0][1]) if first else (0.0, 0)
-        rows.append(
-            (n_buckets, coreset.count(), float(final), int(ng), _objective(points, centers, z))
-        )
-        coreset.unpersist()
-        solution.unpersist()
-    points.unpersist()
+    results = coreset_results(valid_pickups(spark, tables_dir), [k], z, buckets, PICKUP_DIM)
+    rows = [(n, r.coreset_rows, r.final_radius, r.n_guesses, r.objective) for (_, n), r in results.items()]
     return spark.createDataFrame(
         rows, "n_buckets int, coreset_rows bigint, final_radius double, n_guesses int, objective double"
     )

@@ -217,3 +217,18 @@ def test_ball_sums_tell_points_beside_the_surface():
             limits = np.full(3, local.squared_limit(radius))
             want = [w[local.distances_to(X, x) <= radius].sum() for x in X[:3]]
             assert local.ball_sums(X, w, X[:3], limits).tolist() == want
+
+
+def test_coresets_of_all_sizes_and_bucket_counts_share_their_passes(spark, monkeypatch):
+    X, _ = _random_points(13, 3000, 2)
+    pts = _points(spark, [tuple(x) for x in X]).persist()
+    runs, traverse = [], trav.farthest_first_traversal
+    monkeypatch.setattr(trav, "farthest_first_traversal", lambda *a, **k: runs.append(traverse(*a, **k)) or runs[-1])
+    got = kj.coreset_results(pts, [1, 3], 4, [1, 3], 2)
+    assert len(runs) == 1
+    for (k, n), result in got.items():
+        coreset, solution = kj.coreset_solution(pts, k, 4, n, 2)
+        rows = solution.orderBy("center_rank").collect()
+        centers = np.array([r["coords"] for r in rows])
+        want = (coreset.count(), len(rows), rows[0]["final_radius"], rows[0]["n_guesses"], local.objective(X, centers, 4))
+        assert (result.coreset_rows, result.n_centers, result.final_radius, result.n_guesses, result.objective) == want
