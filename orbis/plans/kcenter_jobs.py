@@ -354,17 +354,8 @@ def kcenter_sweep(
     spark: SparkSession, tables_dir: str, ks=tuple(range(1, 11)), z: int = 10, n_buckets: int = 8
 ) -> DataFrame:
     """Coreset k-center for several k: centers found, radius and objective."""
-    points = valid_pickups(spark, tables_dir).persist()
-    rows = []
-    for k in ks:
-        coreset, solution = coreset_solution(points, k, z, n_buckets, PICKUP_DIM)
-        centers = _solution_centers(solution)
-        first = solution.select("final_radius", "n_guesses").limit(1).collect()
-        final, ng = (first[0][0], first[0][1]) if first else (0.0, 0)
-        rows.append((k, len(centers), float(final), int(ng), _objective(points, centers, z)))
-        coreset.unpersist()
-        solution.unpersist()
-    points.unpersist()
+    results = coreset_results(valid_pickups(spark, tables_dir), ks, z, [n_buckets], PICKUP_DIM)
+    rows = [(k, r.n_centers, r.final_radius, r.n_guesses, r.objective) for (k, _), r in results.items()]
     return spark.createDataFrame(
         rows, "k int, n_centers int, final_radius double, n_guesses int, objective double"
     )

@@ -232,3 +232,11 @@ def test_coresets_of_all_sizes_and_bucket_counts_share_their_passes(spark, monke
         centers = np.array([r["coords"] for r in rows])
         want = (coreset.count(), len(rows), rows[0]["final_radius"], rows[0]["n_guesses"], local.objective(X, centers, 4))
         assert (result.coreset_rows, result.n_centers, result.final_radius, result.n_guesses, result.objective) == want
+
+
+def test_sweep_over_k_needs_one_traversal(spark, sf0001, monkeypatch):
+    runs, traverse = [], trav.farthest_first_traversal
+    monkeypatch.setattr(trav, "farthest_first_traversal", lambda *a, **k: runs.append(traverse(*a, **k)) or runs[-1])
+    rows = kj.kcenter_sweep(spark, sf0001, ks=(2, 4)).collect()
+    assert [r["k"] for r in rows] == [2, 4]
+    assert len(runs) == 1
