@@ -378,10 +378,8 @@ def coreset_accuracy_ratio(
     """What the coreset costs in accuracy: its objective over that of the sequential search."""
     points = valid_pickups(spark, tables_dir).persist()
     sequential = _objective(points, _centers_of(radius_search(points, PICKUP_DIM, k, z, 0.0)), z)
-    rows = []
-    for n_buckets in bucket_counts:
-        objective = _objective(points, coreset_centers(points, k, z, n_buckets, PICKUP_DIM), z)
-        rows.append((n_buckets, objective, sequential, objective / sequential if sequential else None))
+    results = coreset_results(points, [k], z, bucket_counts, PICKUP_DIM)
+    rows = [(n, r.objective, sequential, r.objective / sequential if sequential else None) for (_, n), r in results.items()]
     points.unpersist()
     return spark.createDataFrame(
         rows, "n_buckets int, coreset_objective double, sequential_objective double, ratio double"

@@ -240,3 +240,11 @@ def test_sweep_over_k_needs_one_traversal(spark, sf0001, monkeypatch):
     rows = kj.kcenter_sweep(spark, sf0001, ks=(2, 4)).collect()
     assert [r["k"] for r in rows] == [2, 4]
     assert len(runs) == 1
+
+
+def test_accuracy_of_all_bucket_counts_needs_one_traversal(spark, sf0001, monkeypatch):
+    runs, traverse = [], trav.farthest_first_traversal
+    monkeypatch.setattr(trav, "farthest_first_traversal", lambda *a, **k: runs.append(traverse(*a, **k)) or runs[-1])
+    rows = kj.coreset_accuracy_ratio(spark, sf0001, bucket_counts=(1, 3)).collect()
+    assert [r["n_buckets"] for r in rows] == [1, 3]
+    assert len(runs) == 1
