@@ -1,7 +1,13 @@
+import os
+import tempfile
+import time
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orbis.operators import balls
 from orbis.operators import geometry as geo
 from orbis.operators import kcenter_local as local
 from orbis.operators import traversal as trav
@@ -113,6 +119,31 @@ def test_ball_sums_equal_the_sums_over_all_distances():
             assert local.ball_sums(X, w, X, limits).tolist() == want
 
 
+def _shuffle_files(spark):
+    roots = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    folders = [f for root in roots.split(",") for at in ("blockmgr-*", "*/blockmgr-*") for f in Path(root).glob(at)]
+    return {f for folder in folders for f in folder.glob("*/shuffle_*.data")}
+
+
+def test_passes_that_weigh_balls_leave_no_shuffle_files(spark):
+    """The weights are exact, also for a number of balls that fills no row, and the disk is free again."""
+    X, w = _random_points(3, 3000, 2)
+    locations = kcenter.weighted_locations(_points(spark, [tuple(x) for x in X], list(w)))
+    blocks = balls.make_blocks(locations, [0], [len(X)])
+    asked = balls.Balls(0, X[:37], np.full(37, local.squared_limit(0.5)), np.zeros((0, 2)), 0.0)
+    blocks.count()
+    before, setting = _shuffle_files(spark), spark.conf.get(balls.REMOVE_SHUFFLES)
+    for _ in range(3):
+        found = balls.weigh(blocks, [asked], 2)[0]
+    assert found.tolist() == [w[local.distances_to(X, x) <= 0.5].sum() for x in X[:37]]
+    assert spark.conf.get(balls.REMOVE_SHUFFLES) == setting
+    end = time.time() + 20
+    while (left := _shuffle_files(spark) - before) and time.time() < end:
+        time.sleep(0.2)
+    assert not left
+    blocks.unpersist()
+
+
 def test_duplicate_seeds_terminate_and_reseed(spark):
     coords = [(0.0, 0.0)] * 4 + [(1.0, 0.0), (5.0, 5.0), (9.0, 9.0)]
     guesses = radius_search(_points(spark, coords), 2, 1, 0, 0.0)
