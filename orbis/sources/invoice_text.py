@@ -45,58 +45,50 @@ def _text(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def _timestamp(c: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_PATTERN, i).cast("int")
-
-    seconds = F.when(F.regexp_extract(c, TIMESTAMP_PATTERN, 7) == "", F.lit(0)).otherwise(part(7))
-    return F.when(
-        c.rlike(TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), seconds),
-    )
-
-
 def parse_invoice_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add typed invoice columns and a ``reason`` (null for a good line).
 
-    ``reason`` is the first failing test among :data:`REASONS`.
+    ``reason`` is the first failing test among :data:`REASONS`. Each step
+    reads columns of the one before, so that a line is split and matched once.
     """
     line = F.col(line_col)
-    fields = F.split(line, ",", -1)
+    split = lines.withColumn("_fields", F.split(line, ",", -1))
 
     def f(i: int) -> Column:
         # get() yields null past the end, so short lines never raise.
-        return F.get(fields, i)
-
-    qty_text = _trim_spaces(f(3))
-    price_text = _trim_spaces(f(5))
-    cust_text = _trim_spaces(f(6))
-    quantity = F.when(qty_text.rlike(INTEGER_PATTERN), qty_text.try_cast("int"))
-    invoice_ts = _timestamp(f(4))
-    unit_price = F.when(price_text.rlike(DECIMAL_PATTERN), price_text.try_cast("double"))
-    customer_ok = (cust_text == "") | cust_text.rlike(INTEGER_PATTERN)
-    customer_id = F.when(cust_text.rlike(INTEGER_PATTERN), cust_text.try_cast("bigint"))
-    n = F.size(fields)
-    reason = (
-        F.when(line == "", "empty")
-        .when(n != N_FIELDS, "field_count")
-        .when(quantity.isNull(), "quantity")
-        .when(invoice_ts.isNull(), "invoice_ts")
-        .when(unit_price.isNull(), "unit_price")
-        .when(~customer_ok | ((cust_text != "") & customer_id.isNull()), "customer_id")
-    )
-    return lines.select(
+        return F.get("_fields", F.lit(i))
+
+    texts = split.select(
+        "*",
+        _trim_spaces(f(3)).alias("_quantity"),
+        F.regexp_extract(f(4), TIMESTAMP_PATTERN, 0).alias("_time"),
+        _trim_spaces(f(5)).alias("_price"),
+        _trim_spaces(f(6)).alias("_customer"),
+    ).withColumn("_parts", F.split("_time", "[-: ]"))
+    year, month, day, hour, minute, second = (F.get("_parts", F.lit(i)).cast("int") for i in range(6))
+    typed = texts.select(
         "*",
         _text(f(0)).alias("transaction_id"),
         _text(f(1)).alias("product_id"),
         _text(f(2)).alias("description"),
-        quantity.alias("quantity"),
-        invoice_ts.alias("invoice_ts"),
-        unit_price.alias("unit_price"),
-        customer_id.alias("customer_id"),
+        F.when(F.col("_quantity").rlike(INTEGER_PATTERN), F.col("_quantity").try_cast("int")).alias("quantity"),
+        F.when(
+            F.col("_time") != "",
+            F.try_make_timestamp_ntz(year, month, day, hour, minute, F.coalesce(second, F.lit(0))),
+        ).alias("invoice_ts"),
+        F.when(F.col("_price").rlike(DECIMAL_PATTERN), F.col("_price").try_cast("double")).alias("unit_price"),
+        F.when(F.col("_customer").rlike(INTEGER_PATTERN), F.col("_customer").try_cast("bigint")).alias("customer_id"),
         _text(f(7)).alias("country"),
-        reason.alias("reason"),
     )
+    reason = (
+        F.when(line == "", "empty")
+        .when(F.size("_fields") != N_FIELDS, "field_count")
+        .when(F.col("quantity").isNull(), "quantity")
+        .when(F.col("invoice_ts").isNull(), "invoice_ts")
+        .when(F.col("unit_price").isNull(), "unit_price")
+        .when((F.col("_customer") != "") & F.col("customer_id").isNull(), "customer_id")
+    )
+    return typed.select(*lines.columns, *TYPED_COLUMNS, reason.alias("reason"))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from orbis.sources.tables import table_path
 from orbis.streaming.common import read_batches, run_available, run_dir, write_batch
 
 LOADED_COLUMNS = ["file_name", "line_no", *it.TYPED_COLUMNS]
+LINES_PER_TASK = 10_000
 
 
 def stream_ingest(
@@ -24,7 +25,10 @@ def stream_ingest(
     stream = file_stream(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = it.parse_invoice_lines(batch).persist()
+        # One task may read a whole drop file; the lines of a large one are parsed by several.
+        tasks = min(spark.sparkContext.defaultParallelism, batch.count() // LINES_PER_TASK)
+        lines = batch.repartition(tasks, "line_no") if tasks > 1 else batch
+        parsed = it.parse_invoice_lines(lines).persist()
         write_batch(it.well_formed(parsed), f"{out}/invoices", batch_id)
         write_batch(it.quarantine(parsed), f"{out}/quarantine", batch_id)
         parsed.unpersist()

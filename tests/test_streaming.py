@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from oracle import normalize, sql_rows
 from orbis.plans import popularity_jobs as pj
+from orbis.streaming import ingest_stream
 from orbis.streaming import pickup_stream as ps
 from orbis.streaming import popularity_stream as pop_stream
 
@@ -82,3 +83,13 @@ def test_stream_coreset_weights_cover_every_pickup(spark, odd, scratch_dir):
     assert got and all(r["coreset_weight"] == valid.count() for r in got)
     assert all(r["coreset_rows"] <= 8 * 2 * 16 for r in got)
     assert len(got) <= 5
+
+
+def test_lines_of_one_large_drop_file_are_spread_over_tasks(spark, tmp_path):
+    """Invoice lines made up for this test: one file of them is loaded whole, by more than one task."""
+    line = F.concat_ws(",", F.col("id"), F.lit("P1"), F.sha2(F.col("id").cast("string"), 512), F.lit("2,2011-1-3 8:05,1.5,17,France"))
+    lines = spark.range(30_000).select(F.lit("day.csv").alias("file_name"), F.col("id").alias("line_no"), line.alias("line"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "feed"))
+    loaded = ingest_stream.stream_ingest(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    assert loaded.select("line_no", "transaction_id", "quantity").distinct().count() == loaded.count() == 30_000
+    assert len(list((tmp_path / "out" / "invoices" / "_batch=0").glob("*.parquet"))) > 1
