@@ -22,8 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Points whose common box is compared with a ball before they are.
 BOX = 512
-# Distances held at once, few enough to stay in a core's cache.
-AT_ONCE = 1 << 18
+# Distances held at once, few enough to stay in a core's cache, and compared in one call.
+AT_ONCE, IN_A_CALL = 1 << 17, 1 << 20
 # Relative margins that leave to the exact test what rounding could change.
 INNER_MARGIN, OUTER_MARGIN = 1.0 - 1e-9, 1.0 + 1e-9
 # Error of a squared distance in single precision, for each term of its sum, if no coordinate is above 1.
@@ -92,8 +92,12 @@ def _within(X: np.ndarray, planes: np.ndarray, at: np.ndarray, limits: np.ndarra
         root, slack = math.sqrt(scale), np.float32(SINGLE_ERROR * (X.shape[1] + 8))
         left = np.column_stack([a / root, (a_squares - limits) / scale, np.ones(len(a))]).astype(np.float32)
         right = np.vstack([b.T * (-2 / root), np.ones(len(b)), b_squares / scale]).astype(np.float32)
-        beyond = left @ right
-        inside, perhaps = _packed(beyond <= -slack), _packed(beyond <= slack)
+        inside, perhaps = (np.zeros((len(at), planes.shape[1]), np.uint64) for _ in range(2))
+        step, used = max(1, AT_ONCE // len(X)), -(-len(X) // 8)
+        for rows in (slice(i, i + step) for i in range(0, len(at), step)):
+            beyond = left[rows] @ right
+            inside.view(np.uint8)[rows, :used] = np.packbits(beyond <= -slack, axis=1)
+            perhaps.view(np.uint8)[rows, :used] = np.packbits(beyond <= slack, axis=1)
         row, word = np.nonzero(inside != perhaps)
         unsure = np.unpackbits((inside ^ perhaps)[row, word].view(np.uint8).reshape(-1, 8), axis=1)
         which, bit = np.nonzero(unsure)
@@ -147,7 +151,7 @@ def ball_sums(X: np.ndarray, w: np.ndarray, at: np.ndarray, limits: np.ndarray)
         totals[inside] += left.sum()
         cut = np.flatnonzero(~inside & (near <= limits * OUTER_MARGIN))
         planes = _bit_planes(left) if len(cut) else None
-        step = max(1, AT_ONCE // len(part))
+        step = max(1, IN_A_CALL // len(part))
         for rows in (cut[i : i + step] for i in range(0, len(cut), step)):
             totals[rows] += _within(part, planes, at[rows], limits[rows])
     return totals
