@@ -186,6 +186,23 @@ def test_all_point_files_are_solved_together(spark, scratch_dir):
     assert not got
 
 
+def test_small_point_files_are_dealt_to_many_tasks(spark, scratch_dir):
+    lines = [(f"{name}_d2.txt", i, f"{i * i},{name}") for name in range(12) for i in range(9)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{scratch_dir}/point_text.parquet")
+    tasks = kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 6
+
+
+def test_large_and_small_point_files_have_equal_reports(spark, scratch_dir, monkeypatch):
+    files = {f"{n}_d{dim}.txt": _random_points(n, n, dim)[0] for n, dim in [(60, 2), (20, 2), (25, 3)]}
+    lines = [(name, i, ",".join(map(str, x))) for name, X in files.items() for i, x in enumerate(X)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(f"{scratch_dir}/point_text.parquet")
+    small = sorted(kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4).collect())
+    monkeypatch.setattr(kj, "SMALL_GROUP", 30)
+    assert sorted(kj.kcenter_report_per_file(spark, scratch_dir, k=2, z=4).collect()) == small
+    assert len(small) == 3
+
+
 def test_balls_around_pivots_leave_few_pairs_to_compare(spark):
     """Points in eight dimensions: only cells that a ball cuts need their points compared."""
     X, w = _random_points(9, 1500, 8)
